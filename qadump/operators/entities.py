@@ -24,13 +24,34 @@ VOTES_COLUMNS = ["site", "Id", "PostId", "VoteTypeId", "UserId", "CreationDate"]
 
 @dataclass
 class Loaded:
-    """One entity load: its typed records and the outcome of every record."""
+    """One entity load: its typed records and the outcome of every survivor.
+
+    ``flagged`` holds the first record per (site, Id) with ``_reason`` NULL
+    when it loads, else why it is rejected.
+    """
 
     spec: DumpSpec
     records: DataFrame  # typed records with final Id, one per record line
-    survivors: DataFrame  # first record per (site, Id)
-    rows: DataFrame  # survivors that load, in the published columns
-    rejected: DataFrame  # survivors that do not: site, line_no, Id, reason
+    flagged: DataFrame
+    columns: list[str]  # published columns
+
+    @property
+    def survivors(self) -> DataFrame:
+        return self.flagged.drop("_reason")
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.flagged.where(F.col("_reason").isNull()).select(*self.columns)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """site, line_no, Id and reason of each rejected survivor."""
+        return self.flagged.where(F.col("_reason").isNotNull()).select(
+            "site", "line_no", F.col("Id").cast("bigint").alias("Id"), F.col("_reason").alias("reason")
+        )
+
+    def with_flagged(self, flagged: DataFrame) -> "Loaded":
+        return Loaded(self.spec, self.records, flagged, self.columns)
 
 
 def typed_records(scanned: DataFrame, spec: DumpSpec, generate_ids: bool = True) -> DataFrame:
@@ -46,18 +67,11 @@ def typed_records(scanned: DataFrame, spec: DumpSpec, generate_ids: bool = True)
     return out.withColumn("Id", F.col("Id").cast(id_type))
 
 
-def _published(df: DataFrame, spec: DumpSpec) -> DataFrame:
-    return df.select("site", *spec.names)
-
-
-def _load(records: DataFrame, spec: DumpSpec, reject_reason: Column) -> Loaded:
+def _load(records: DataFrame, spec: DumpSpec, reject_reason: Column,
+          columns: list[str] | None = None) -> Loaded:
     survivors = keys.keep_first_by_key(records, ["site", "Id"])
     flagged = survivors.withColumn("_reason", reject_reason)
-    rows = _published(flagged.where(F.col("_reason").isNull()), spec)
-    rejected = flagged.where(F.col("_reason").isNotNull()).select(
-        "site", "line_no", F.col("Id").cast("bigint").alias("Id"), F.col("_reason").alias("reason")
-    )
-    return Loaded(spec, records, survivors, rows, rejected)
+    return Loaded(spec, records, flagged, columns or ["site", *spec.names])
 
 
 def _bad_date(*names: str) -> Column:
@@ -108,9 +122,7 @@ def load_votes(scanned: DataFrame) -> Loaded:
     reason = F.when(F.col("CreationDate").isNull(), F.lit("bad_date")).when(
         ~F.col("_user_ok"), F.lit("bad_integer")
     )
-    loaded = _load(records, schema.VOTES, reason)
-    loaded.rows = loaded.survivors.where(reason.isNull()).select(*VOTES_COLUMNS)
-    return loaded
+    return _load(records, schema.VOTES, reason, VOTES_COLUMNS)
 
 
 # ---------------------------------------------------------------- badges

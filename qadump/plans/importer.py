@@ -78,7 +78,7 @@ def import_counts(landing: Landing, written: dict[str, DataFrame], rejects: Data
         scanned = landing.records(spec)
         kind = spec.field("Id").kind
         _, lo, hi = schema.INT_KINDS[kind]
-        ids = scanned.select("site", values.integer_or_null(F.col("Id"), lo, hi).alias("Id"))
+        ids = scanned.select("site", "line_no", values.integer_or_null(F.col("Id"), lo, hi).alias("Id"))
         rec = _per_site_counts(scanned, "records")
         dup = _duplicates(ids, spec.entity != "Comments")
         rej = _per_site_counts(

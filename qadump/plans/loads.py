@@ -81,8 +81,15 @@ class Landing:
         return entities.normalize_badges(self.staged_badges(), self.badge_types(), match)
 
     def _load(self, key, build):
+        """Build a load once per run; its outcome is staged as Parquet."""
         if key not in self._loads:
-            self._loads[key] = build()
+            built = build()
+            path = f"{self.run_dir}/loads/{key}"
+            if isinstance(built, entities.Loaded):
+                built = built.with_flagged(workspace.stage(built.flagged, path))
+            else:
+                built = workspace.stage(built, path)
+            self._loads[key] = built
         return self._loads[key]
 
     # -- pruned tables ------------------------------------------------------
