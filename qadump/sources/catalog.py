@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 
 def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """Storage folder of a table, read from the table's detailed description.
+
+    Only rows after the detail header count: a data column may itself be
+    called ``Location``.
+    """
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{table}`").collect()
+    detail = False
     for r in rows:
-        if r["col_name"] == "Location":
+        if r["col_name"] == "# Detailed Table Information":
+            detail = True
+        elif detail and r["col_name"] == "Location":
             return r["data_type"]
     raise ValueError(f"{database}.{table} has no location")
 
