@@ -192,3 +192,46 @@ def import_manifest(files: DataFrame, load_log: DataFrame, folder: str = "/data/
     return ranked.select(
         F.col("pos").cast("int").alias("pos"), "site", "path", "file_name", "bytes"
     )
+
+
+# Reference SQL (DuckDB dialect, over the landed tables as views) that states
+# what the archive-selection steps return; tests compare the jobs with it.
+LIST_ARCHIVES_SQL = """
+SELECT path, file_name, bytes
+FROM archive_files
+WHERE path = '/data/landing/' || file_name AND ends_with(file_name, '.7z')
+"""
+
+EXCLUDE_META_SQL = f"""
+SELECT * FROM ({LIST_ARCHIVES_SQL}) WHERE strpos(file_name, '.meta.') = 0
+"""
+
+SITE_KEY_SQL = """
+SELECT path, file_name, split_part(file_name, '.', 1) AS site FROM archive_files
+"""
+
+LARGEST_ARCHIVE_PER_SITE_SQL = f"""
+SELECT site, path, file_name, bytes FROM (
+  SELECT split_part(file_name, '.', 1) AS site, path, file_name, bytes,
+         row_number() OVER (PARTITION BY split_part(file_name, '.', 1)
+                            ORDER BY bytes DESC, file_name) AS rn
+  FROM ({EXCLUDE_META_SQL})
+) WHERE rn = 1
+"""
+
+PENDING_SITES_SQL = f"""
+SELECT * FROM ({LARGEST_ARCHIVE_PER_SITE_SQL})
+WHERE site NOT IN (SELECT site FROM load_log WHERE status = 'ok')
+"""
+
+ARCHIVES_BY_SIZE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY bytes DESC, file_name, path) AS INTEGER) AS pos,
+       path, file_name, bytes
+FROM ({LIST_ARCHIVES_SQL})
+"""
+
+IMPORT_MANIFEST_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY bytes DESC, file_name) AS INTEGER) AS pos,
+       site, path, file_name, bytes
+FROM ({PENDING_SITES_SQL})
+"""
