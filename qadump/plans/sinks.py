@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qadump import workspace
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -51,7 +53,7 @@ def replace_sites(df: DataFrame, database: str, table: str, sites: list[str], lo
     full = ensure_table(spark, database, table, df, location)
     target_cols = [f.name for f in spark.table(full).schema.fields]
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.select(*target_cols).write.insertInto(full, overwrite=True)
+    workspace.cluster_for_write(df.select(*target_cols), ["site"]).write.insertInto(full, overwrite=True)
     with_rows = {r["site"] for r in df.select("site").distinct().collect()}
     empty = [s for s in sites if s not in with_rows]
     if empty:

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,10 +32,26 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/qadump/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows of the same output partition into few tasks before a write.
+
+    Without this every task writes one file per partition value it holds, so
+    files grow as tasks x sites.  The rebalance hint shuffles on the partition
+    columns and lets adaptive execution split a partition value that holds
+    many rows over several tasks and merge small ones.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and read it back, cutting its lineage."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = cluster_for_write(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known, so reading back needs no footer scan or inference;
+    # partition columns come last, as Spark lays them out.
+    parts = partition_by or []
+    ordered = [f for f in df.schema.fields if f.name not in parts] + [df.schema[c] for c in parts]
+    return df.sparkSession.read.schema(StructType(ordered)).parquet(path)
