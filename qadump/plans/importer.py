@@ -21,6 +21,9 @@ from qadump.operators import integrity, keys, stats
 from qadump.plans import sinks
 from qadump.plans.loads import Landing
 
+# Clean tables that are plain filters or projections of staged loads.
+READ_FROM_LOADS = {"Users", "Posts", "BadgeTypes"}
+
 COUNT_COLUMNS = ["site", "table_name", "records", "duplicates", "rejected", "pruned", "loaded"]
 
 
@@ -128,8 +131,11 @@ def import_sites(spark: SparkSession, root: str, database: str = "sample_rep",
     site_list = spark.createDataFrame([(s,) for s in site_names], "site string")
 
     tables, deleted = clean_tables(landing, history_rule)
+    # Tables built by joins are staged once, as checks, publishing and counts
+    # all read them; the others only filter loads that are staged already.
     clean = {
-        name: workspace.stage(df, f"{run}/clean/{name}", ["site"]) for name, df in tables.items()
+        name: df if name in READ_FROM_LOADS else workspace.stage(df, f"{run}/clean/{name}", ["site"])
+        for name, df in tables.items()
     }
     rejects = workspace.stage(landing.rejects(), f"{run}/rejects")
     pruned = workspace.stage(integrity.pruned_rows(deleted), f"{run}/pruned")
