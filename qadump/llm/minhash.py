@@ -6,9 +6,9 @@ signature.  Documents that agree in a band of four coordinates are candidates
 and are compared on their full sets.
 
 A bucket of a thousand near copies would hold half a million pairs.  So each
-member is first compared with the bucket's smallest document only.  Pairs of
-members that are still in different components after that are compared
-themselves, unless their signatures rule a link out.
+member is first compared with one document of the bucket only, in a few rounds
+with different ones.  Pairs of members that are still in different components
+after that are compared themselves, unless their signatures rule a link out.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
 COORDINATES = BANDS * BAND_ROWS
 # Signatures of sets at the threshold differ in 24 of 128 coordinates' last two bits on average;
-# 48 is more than five standard deviations above that.
-MOST_DIFFERENT = 48
+# 46 is five standard deviations above that.
+MOST_DIFFERENT = 46
+PIVOT_ROUNDS = 2
 _BLOCK = 1024
 
 
@@ -98,7 +99,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 band = np.arange(BANDS, dtype=np.uint64)
                 for k in range(BAND_ROWS):
                     band = mix(band * np.uint64(0x9E3779B97F4A7C15) + pairs[:, k])
-                packed = np.bitwise_or.reduce((values.astype(np.uint64) >> np.uint64(30)).reshape(-1, 32) << (2 * np.arange(32, dtype=np.uint64)), axis=1)
+                packed = np.bitwise_or.reduce((values.astype(np.uint64) & np.uint64(3)).reshape(-1, 32) << (2 * np.arange(32, dtype=np.uint64)), axis=1)
                 sizes.append(len(shingles))
                 keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 bands.append(band.view(np.int64))
@@ -115,19 +116,42 @@ def _sketches(docs: DataFrame) -> DataFrame:
 def _link_classes(docs: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
     """Components (id, component) of the classes of equal sets that have a link."""
     members = classes.select("id", F.explode("bands").alias("band"))
-    pivots = members.groupBy("band").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "pivot")
-    members = stage(members.join(pivots, "band"), f"{folder}/members")
-    involved = stage(members.select("id").distinct(), f"{folder}/involved")
-    sets = stage(_sets(docs, involved), f"{folder}/sets")
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    members = stage(members.join(shared, "band"), f"{folder}/members")
+    involved = members.select("id").distinct()
+    known = stage(classes.select("id", "bits").join(involved, "id"), f"{folder}/involved")
+    sets = stage(_sets(docs, known.select("id")), f"{folder}/sets")
+
+    links = labels = None
+    for step in range(PIVOT_ROUNDS + 1):
+        placed = known.withColumn("component", F.col("id")).withColumn("links", F.lit(0)) if links is None else _place(known, links, labels)
+        placed = stage(members.join(placed, "id"), f"{folder}/placed{step}")
+        pairs = _with_pivot(placed, step) if step < PIVOT_ROUNDS else _apart(placed, sets, folder)
+        found = stage(_similar(pairs, sets), f"{folder}/links{step}")
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = components(links, f"{folder}/components{step}")
+    return labels
+
+
+def _place(known: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each document with its component and its number of links so far."""
+    ends = links.select(F.col("a").alias("id")).union(links.select("b")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    return known.join(labels, "id", "left").join(ends, "id", "left").select(
+        "id", "bits", F.coalesce("component", "id").alias("component"), F.coalesce("links", F.lit(0)).alias("links")
+    )
+
 
-    stars = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = stage(_similar(stars, sets), f"{folder}/stars")
-    labels = components(links, f"{folder}/first")
+def _with_pivot(placed: DataFrame, step: int) -> DataFrame:
+    """Pairs of each bucket's pivot and the members outside its component.
 
-    more = stage(_similar(_apart(members, classes, labels), sets), f"{folder}/apart")
-    if more.isEmpty():
-        return labels
-    return components(links.union(more), f"{folder}/second")
+    The pivot is the document with most links, which in a group of edited
+    copies is close to their original; every other round it is any document.
+    """
+    chance = F.xxhash64("id", "band", F.lit(step))
+    rank = F.struct(F.col("links") if step % 2 else chance, chance.alias("chance"), F.col("id").alias("pivot"), F.col("component").alias("pivot_component"))
+    pivots = placed.groupBy("band").agg(F.max(rank).alias("top")).select("band", "top.pivot", "top.pivot_component")
+    return placed.join(pivots, "band").where("component != pivot_component").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
 
 
 def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -153,24 +177,41 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     ).select("a", "b")
 
 
-def _apart(members: DataFrame, classes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component, where the signatures allow a link.
+def _apart(placed: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+    """Pairs that share a bucket but no component and may still be similar.
 
-    One of the two is always outside the component of the bucket's pivot, so
-    only those few are matched with the bucket's members.
+    Most members of a bucket are by now in one component.  One of the two is
+    always outside it, so only those few are matched with the bucket's members.
+    Shingles that no other such document has bound what a document can share,
+    which rules out heavily edited copies; signatures rule out most others.
     """
-    known = classes.select("id", "bits").join(labels, "id", "left").select("id", "bits", F.coalesce("component", "id").alias("component"))
-    placed = members.join(known, "id").join(
-        known.select(F.col("id").alias("pivot"), F.col("component").alias("pivot_component")), "pivot"
-    )
-    outside = placed.where("component != pivot_component").select("band", F.col("id").alias("a"), F.col("component").alias("a_component"), F.col("bits").alias("a_bits"))
-    others = placed.where("id != pivot").select("band", F.col("id").alias("b"), F.col("component").alias("b_component"), F.col("bits").alias("b_bits"), (F.col("component") != F.col("pivot_component")).alias("b_outside"))
+    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    placed = stage(placed.join(main.select("band", F.col("top.component").alias("main")), "band"), f"{folder}/apart")
+
+    able = stage(_able(sets, placed.select("id").distinct()), f"{folder}/able")
+    placed = placed.join(able, "id")
+
+    side = lambda x: [F.col("id").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("component", "bits", "n", "shared")), (F.col("component") != F.col("main")).alias(f"{x}_outside")]
+    outside, others = placed.where("component != main").select("band", *side("a")), placed.select("band", *side("b"))
     once = ~F.col("b_outside") | (F.col("a") < F.col("b"))
+    most = F.least("a_shared", "b_shared")
+    able = 100 * most >= SIMILAR_PERCENT * (F.col("a_n") + F.col("b_n") - most)
     return outside.join(others, "band").where(
-        (F.col("a_component") != F.col("b_component")) & once & (_different("a_bits", "b_bits") <= MOST_DIFFERENT)
+        (F.col("a_component") != F.col("b_component")) & once & able & (_different("a_bits", "b_bits") <= MOST_DIFFERENT)
     ).select("a", "b").distinct()
 
 
+def _able(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """Those of the ids that can be similar to another, with the size of their set and what of it others have too."""
+    rows = sets.join(ids.select("id"), "id", "left_semi")
+    own = rows.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("times"), F.min("id").alias("id")
+    ).where("times = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    shared = rows.select("id", F.size("shingles").alias("n")).join(own, "id", "left").select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
+    return shared.where(100 * F.col("shared") >= SIMILAR_PERCENT * F.col("n"))
+
+
 def _different(a: str, b: str) -> Column:
     """In how many coordinates two signatures' last two bits differ."""
     total = F.lit(0)
