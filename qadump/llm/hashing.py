@@ -7,8 +7,10 @@ UTF-8 text is hashed from its Arrow buffer without making Python strings.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -32,6 +34,7 @@ def _byte_values(lower: bool) -> np.ndarray:
 
 
 _VALUES = {False: _byte_values(False), True: _byte_values(True)}
+_ALL_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _POWERS = np.cumprod(np.full(2 * BLOCK_BYTES, _BASE, dtype=np.uint64))
 _INVERSES = np.cumprod(np.full(2 * BLOCK_BYTES, pow(int(_BASE), -1, 1 << 64), dtype=np.uint64))
 
@@ -79,10 +82,20 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def texts(column) -> "Iterator[np.ndarray]":
-    """The UTF-8 bytes of each value of an Arrow string column, without a copy; none for nulls."""
-    import pyarrow as pa
+class ByteSums:
+    """Hashes of any substrings of at most BLOCK_BYTES + 1000 bytes of text, from running sums."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_ALL_VALUES[data] * _POWERS[: len(data)], out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """One hash for each substring that begins at a start and has the given length."""
+        return mix((self.sums[starts + lengths] - self.sums[starts]) * _INVERSES[starts])
 
+
+def texts(column: pa.Array) -> Iterator[np.ndarray]:
+    """The UTF-8 bytes of each value of an Arrow string column, without a copy; none for nulls."""
     column = column.cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset :]
     data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
