@@ -35,16 +35,17 @@ _SORTED_AT_ONCE = 20_000
 
 def cut_documents(spark, folder: str) -> DataFrame:
     """What remains of every document of a landing folder, in figures and as a digest."""
-    return cut_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept_bytes")
+    return cut_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept_text")
 
 
-def cut_repeats(docs: DataFrame, with_bytes: bool = False) -> DataFrame:
-    """Per row of docs: doc_id, n_bytes, n_removed, n_spans and kept_sha256; with_bytes adds kept_bytes.
+def cut_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
+    """Per row of docs: doc_id, n_bytes, n_removed, n_spans and kept_sha256; with_text adds kept_text.
 
     Earlier means a smaller doc_id, or the same document and an earlier start.
     Matches are judged on the input and never cross documents.  Null texts
     are empty; rows with a null id lose nothing; rows that repeat an id and its
-    text are one document.  kept_bytes is null where nothing was removed.
+    text are one document.  kept_text leaves out characters of which only some
+    bytes remain, and is null where nothing was removed.
     """
     folder = new_run_dir(docs.sparkSession, "repeats")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -55,7 +56,7 @@ def cut_repeats(docs: DataFrame, with_bytes: bool = False) -> DataFrame:
     singles = docs.where((F.octet_length("text") >= MATCH_BYTES) & F.col("doc_id").isNotNull()).join(small(copies), "doc_id", "left_anti")
 
     spans = stage(_spans(singles, folder), f"{folder}/spans")
-    cut = stage(_cut(singles, spans, with_bytes), f"{folder}/cut")
+    cut = stage(_cut(singles, spans, with_text), f"{folder}/cut")
 
     nothing = hashlib.sha256(b"").hexdigest()
     rows = facts.join(copies.withColumn("copy", F.lit(True)), "doc_id", "left").join(cut, "doc_id", "left")
@@ -65,7 +66,7 @@ def cut_repeats(docs: DataFrame, with_bytes: bool = False) -> DataFrame:
         F.when(copy, F.col("n_bytes")).otherwise(F.coalesce("removed", F.lit(0))).cast("long").alias("n_removed"),
         F.when(copy, 1).otherwise(F.coalesce("spans", F.lit(0))).cast("long").alias("n_spans"),
         F.when(copy, nothing).otherwise(F.coalesce("kept_sha", "sha")).alias("kept_sha256"),
-        F.when(copy, F.lit(b"")).otherwise(F.col("kept_bytes")).alias("kept_bytes"),
+        F.when(copy, "").otherwise(F.col("kept_text")).alias("kept_text"),
     )
 
 
@@ -191,7 +192,7 @@ def _repeated_windows(group: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(starts[new]), pa.array(starts[last] + MATCH_BYTES)], ["doc_id", "start", "end"])
 
 
-def _cut(docs: DataFrame, spans: DataFrame, with_bytes: bool) -> DataFrame:
+def _cut(docs: DataFrame, spans: DataFrame, with_text: bool) -> DataFrame:
     """Per document with spans: bytes removed, maximal runs removed, and digest and bytes of the rest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,13 +205,13 @@ def _cut(docs: DataFrame, spans: DataFrame, with_bytes: bool) -> DataFrame:
                 gone = np.cumsum(change[:-1]) > 0
                 kept = text[~gone].tobytes()
                 runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                rows.append((int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept if with_bytes else None))
+                rows.append((int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore") if with_text else None))
             removed, runs, shas, kept = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(shas, pa.string()), pa.array(kept, pa.binary())],
-                ["doc_id", "removed", "spans", "kept_sha", "kept_bytes"],
+                [batch["doc_id"], pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(shas, pa.string()), pa.array(kept, pa.string())],
+                ["doc_id", "removed", "spans", "kept_sha", "kept_text"],
             )
 
     by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = docs.join(small(spans.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"]).join(by_doc, "doc_id").select("doc_id", "text", "spans")
-    return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, removed long, spans long, kept_sha string, kept_bytes binary")
+    return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, removed long, spans long, kept_sha string, kept_text string")
