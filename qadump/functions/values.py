@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from qadump.schema import INT_KINDS, Field
 
 # Dump times: ISO-8601 local time with an optional fraction of 1 to 6 digits.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def parse_dump_timestamp(text: Column) -> Column:
@@ -96,8 +96,12 @@ def conform_text(text: Column, field: Field) -> Column:
 
 
 def megabytes(byte_count: Column) -> Column:
-    """Bytes / 1024 / 1024, rounded half up to two places, as decimal(20,2)."""
-    return F.round(byte_count.cast("decimal(38,0)") / F.lit(1048576), 2).cast("decimal(20,2)")
+    """Bytes / 1024 / 1024, rounded half up to two places, as decimal(20,2).
+
+    With 20 digits for the bytes, the quotient keeps more places than two
+    different sizes can differ by, so it is rounded once.
+    """
+    return F.round(byte_count.cast("decimal(20,0)") / F.lit(1048576), 2).cast("decimal(20,2)")
 
 
 def total_label(name: Column) -> Column:

@@ -25,7 +25,7 @@ _NAME = f"[{_NAME_START}][{_NAME_CHAR}]*"
 _VALUE = r"""(?:"[^<"]*"|'[^<']*')"""
 
 # One empty row element: <row a="1" b='2'/> or <row a="1"></row>.
-RECORD_SHAPE = f"^<row(?:{_S}+{_NAME}{_S}*={_S}*{_VALUE})*{_S}*(?:/>|></row{_S}*>)$"
+RECORD_SHAPE = f"^<row(?:{_S}+{_NAME}{_S}*={_S}*{_VALUE})*{_S}*(?:/>|></row{_S}*>)\\z"
 # One attribute: group 1 is the name, group 2 the value with its quotes.  The
 # match must start right after ``<row`` or the previous attribute, so the
 # search never restarts inside a value.
@@ -35,7 +35,7 @@ REFERENCE = r"&(?:lt|gt|amp|apos|quot|#[0-9]+|#x[0-9a-fA-F]+);"
 CHAR_REFERENCE = r"&#(x[0-9a-fA-F]+|[0-9]+);"
 # Characters XML 1.0 forbids anywhere in a document.
 FORBIDDEN_CHAR = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
-PROLOG = r"^<\?xml([ \t\r\n].*)?\?>$"
+PROLOG = r"^<\?xml([ \t\r\n].*)?\?>\z"
 
 
 def clean_line(line: Column) -> Column:
@@ -102,10 +102,8 @@ def _code_point_char(cp: Column) -> Column:
 
 
 def _decode_reference(name: Column) -> Column:
-    is_hex = name.startswith("#x")
-    cp = F.when(is_hex, F.conv(F.substring(name, 3, 16), 16, 10)).otherwise(
-        F.substring(name, 2, 16)
-    ).try_cast("bigint")
+    digits = F.regexp_replace(name, "^#x?0*", "")
+    cp = F.when(name.startswith("#x"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("bigint")
     return (
         F.when(name == "lt", F.lit("<"))
         .when(name == "gt", F.lit(">"))
@@ -129,7 +127,7 @@ def decode_text(raw: Column) -> Column:
         lambda p, i: F.when(i == 0, p).otherwise(
             F.concat(
                 _decode_reference(F.substring_index(p, ";", 1)),
-                F.substring(p, F.instr(p, ";") + 1, F.lit(1 << 30)),
+                F.substr(p, F.instr(p, ";") + 1),
             )
         ),
     )

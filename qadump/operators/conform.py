@@ -16,6 +16,8 @@ def conform_field(text: Column, field: Field) -> Column:
         return values.parse_dump_timestamp(text)
     if field.is_text:
         return values.conform_text(text, field)
+    if field.kind == "raw":  # converted later, so never cut
+        return text
     raise ValueError(field.kind)
 
 

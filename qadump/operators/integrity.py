@@ -27,10 +27,16 @@ def _matches(child: DataFrame, column: str, parent: DataFrame, how: str) -> Data
 
 
 def prune_comments(comments: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept, deleted): comments whose UserId names a user of the same site."""
+    """(kept, deleted): comments whose UserId names a user of the same site.
+
+    Anonymous comments carry UserId 0, which no user has.  They are many, so
+    they are deleted without a join on that one key.
+    """
+    named = comments.where("UserId != 0")
+    anonymous = comments.where("UserId is null or UserId = 0")
     return (
-        _matches(comments, "UserId", users, "left_semi"),
-        _matches(comments, "UserId", users, "left_anti"),
+        _matches(named, "UserId", users, "left_semi"),
+        _matches(named, "UserId", users, "left_anti").unionByName(anonymous),
     )
 
 

@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qadump.workspace import new_run_dir, stage
+
 
 def number_rows(df: DataFrame, group_cols: list[str], order: list[Column], name: str) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each group, in ``order``; no gaps, no ties.
 
     The rows are range-partitioned on (group, order) and sorted inside each
-    partition, so a large group spans many tasks.  Each task numbers its rows
-    locally; a small table of per-(partition, group) counts gives the offsets.
+    partition, so a large group spans many tasks.  They are written in that
+    layout with their partition and position, since a second evaluation could
+    draw other partition bounds.  A small table of per-(partition, group)
+    counts, read from the same files, gives the offsets.
     ``order`` must make the numbering deterministic when it matters (add a
     unique column as the last key).
     """
@@ -28,6 +32,7 @@ def number_rows(df: DataFrame, group_cols: list[str], order: list[Column], name:
         F.spark_partition_id().alias("_nr_pid"),
         F.monotonically_increasing_id().alias("_nr_seq"),
     )
+    tagged = stage(tagged, new_run_dir(df.sparkSession, "numbering"))
     blocks = tagged.groupBy("_nr_pid", *group_cols).agg(
         F.min("_nr_seq").alias("_nr_first"), F.count(F.lit(1)).alias("_nr_n")
     )

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from qadump import workspace
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -52,8 +54,12 @@ def replace_sites(df: DataFrame, database: str, table: str, sites: list[str], lo
     spark = df.sparkSession
     full = ensure_table(spark, database, table, df, location)
     target_cols = [f.name for f in spark.table(full).schema.fields]
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    workspace.cluster_for_write(df.select(*target_cols), ["site"]).write.insertInto(full, overwrite=True)
+    mode = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        workspace.cluster_for_write(df.select(*target_cols), ["site"]).write.insertInto(full, overwrite=True)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, mode)
     with_rows = {r["site"] for r in df.select("site").distinct().collect()}
     empty = [s for s in sites if s not in with_rows]
     if empty:

@@ -137,7 +137,7 @@ VOTES = DumpSpec("Votes", "Votes.xml", "votes_xml", "votes", (
     Field("Id", "u32"),
     Field("PostId", "u32", default=0),
     Field("VoteTypeId", "u8", default=0),
-    Field("UserId", "tiny", nullable=True),
+    Field("UserId", "raw", nullable=True),
     Field("CreationDate", "tiny", nullable=True),
 ))
 

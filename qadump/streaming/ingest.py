@@ -21,6 +21,7 @@ from qadump.plans.sinks import path_exists
 from qadump.sources import dumps
 
 LINE_SCHEMA = "site string, line_no bigint, line string, landed_at timestamp_ntz"
+REJECTS_SCHEMA = "source string, site string, line_no bigint, line string, reason string, Id bigint"
 GENERATED_ID_BASE = 1 << 32
 POSTS_COLUMNS = ["site"] + schema.POSTS.names
 
@@ -38,17 +39,19 @@ def ingest_batch(batch: DataFrame, table: str, rejects: str) -> None:
     spark = batch.sparkSession
     typed = _typed_posts(batch)
     first = keys.keep_first_by_key(typed, ["site", "Id"])
+    stored = first.select(*POSTS_COLUMNS).schema
     seen = None
     if path_exists(spark, table):
-        seen = spark.read.parquet(table).select("site", "Id")
+        seen = spark.read.schema(stored).parquet(table).select("site", "Id")
     if path_exists(spark, rejects):
-        old = spark.read.parquet(rejects).where(F.col("Id").isNotNull()).select("site", "Id")
+        old = spark.read.schema(REJECTS_SCHEMA).parquet(rejects).where(F.col("Id").isNotNull()).select("site", "Id")
         seen = old if seen is None else seen.unionByName(old)
     if seen is not None:
         first = first.join(seen.distinct(), ["site", "Id"], "left_anti")
     first = first.persist()
     good = first.where(F.col("CreationDate").isNotNull()).select(*POSTS_COLUMNS)
-    good.write.mode("append").partitionBy("site").parquet(table)
+    if not good.isEmpty():  # an empty write would leave a file outside the partitions
+        good.write.mode("append").partitionBy("site").parquet(table)
 
     bad_dates = first.where(F.col("CreationDate").isNull()).select(
         "site", "line_no", "Id", F.lit("bad_date").alias("reason")
@@ -62,7 +65,7 @@ def ingest_batch(batch: DataFrame, table: str, rejects: str) -> None:
     )
     if path_exists(spark, rejects):
         new_rejects = new_rejects.join(
-            spark.read.parquet(rejects).select("site", "line_no"), ["site", "line_no"], "left_anti"
+            spark.read.schema(REJECTS_SCHEMA).parquet(rejects).select("site", "line_no"), ["site", "line_no"], "left_anti"
         )
     new_rejects.write.mode("append").parquet(rejects)
     first.unpersist()

@@ -17,6 +17,7 @@ from qadump.operators import discovery
 from qadump.plans.sinks import path_exists
 
 PAGE_SCHEMA = "page_id bigint, url string, html string, fetched_at timestamp_ntz"
+STORE_SCHEMA = "file_name string, file_url string, page_id bigint, link_pos int, type_pos int, batch int"
 MANIFEST_COLUMNS = ["file_name", "file_url", "page_id", "link_pos"]
 
 
@@ -28,7 +29,7 @@ def _candidates(pages: DataFrame, types: str) -> DataFrame:
 def latest_candidates(spark: SparkSession, store: str, before: int | None = None) -> DataFrame | None:
     if not path_exists(spark, store):
         return None
-    versions = spark.read.parquet(store)
+    versions = spark.read.schema(STORE_SCHEMA).parquet(store)
     if before is not None:
         versions = versions.where(F.col("batch") < before)
     top = versions.agg(F.max("batch")).collect()[0][0]
@@ -49,13 +50,17 @@ def watch_batch(batch: DataFrame, batch_id: int, present: DataFrame, store: str,
         "file_name", F.col("_f.file_url").alias("file_url"), F.col("_f.page_id").alias("page_id"),
         F.col("_f.link_pos").alias("link_pos"), F.col("_f.type_pos").alias("type_pos"),
     )
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch").parquet(store)
+    merged = merged.persist()
+    dynamic = merged.withColumn("batch", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
+    if not merged.isEmpty():  # an empty write would leave a file outside the partitions
+        dynamic.mode("overwrite").partitionBy("batch").parquet(store)
     current = latest_candidates(spark, store)
+    current = merged if current is None else current
     have = present.select("file_name").distinct()
     current.join(have, "file_name", "left_anti").select(*MANIFEST_COLUMNS).write.mode(
         "overwrite"
     ).parquet(manifest)
+    merged.unpersist()
 
 
 def watch_index_pages(spark: SparkSession, pages: str, present: DataFrame, store: str,
