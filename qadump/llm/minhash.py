@@ -8,7 +8,7 @@ and are compared on their full sets.
 A bucket of a thousand near copies would hold half a million pairs.  So each
 member is first compared with one document of the bucket only, in a few rounds
 with different ones.  Pairs of members that are still in different components
-after that are compared themselves, unless their signatures rule a link out.
+after that are compared themselves, unless bounds on what they share rule a link out.
 """
 
 from __future__ import annotations
@@ -30,9 +30,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
 COORDINATES = BANDS * BAND_ROWS
-# Signatures of sets at the threshold differ in 24 of 128 coordinates' last two bits on average;
-# 46 is five standard deviations above that.
-MOST_DIFFERENT = 46
+PARITY_BITS = 1024
 PIVOT_ROUNDS = 2
 _BLOCK = 1024
 
@@ -75,9 +73,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     folder = new_run_dir(docs.sparkSession, "minhash")
     sketches = stage(_sketches(docs), f"{folder}/sketches")
     classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "bands", "bits")).alias("first")
+        F.min(F.struct("doc_id", "bands")).alias("first")
     )
-    classes = stage(classes.select("set_key", F.col("first.doc_id").alias("id"), "first.bands", "first.bits"), f"{folder}/classes")
+    classes = stage(classes.select("set_key", F.col("first.doc_id").alias("id"), "first.bands"), f"{folder}/classes")
     labels = _link_classes(docs, classes, folder)
 
     components_of = classes.select("set_key", "id").join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
@@ -87,29 +85,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """Per row its set's size and digest, band hashes, and the last two bits of each signature coordinate."""
+    """Per row its set's size and digest, and the hashes of its signature's bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, bands, bits = [], [], [], []
+            sizes, keys, bands = [], [], []
             for text in texts(batch["text"]):
                 shingles = shingle_set(text)
-                values = signature(shingles)
-                pairs = values.astype(np.uint64).reshape(BANDS, BAND_ROWS)
+                values = signature(shingles).astype(np.uint64).reshape(BANDS, BAND_ROWS)
                 band = np.arange(BANDS, dtype=np.uint64)
                 for k in range(BAND_ROWS):
-                    band = mix(band * np.uint64(0x9E3779B97F4A7C15) + pairs[:, k])
-                packed = np.bitwise_or.reduce((values.astype(np.uint64) & np.uint64(3)).reshape(-1, 32) << (2 * np.arange(32, dtype=np.uint64)), axis=1)
+                    band = mix(band * np.uint64(0x9E3779B97F4A7C15) + values[:, k])
                 sizes.append(len(shingles))
                 keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 bands.append(band.view(np.int64))
-                bits.append(packed.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "bands", "bits"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "bands"],
             )
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key binary, bands array<long>, bits array<long>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key binary, bands array<long>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -118,9 +113,8 @@ def _link_classes(docs: DataFrame, classes: DataFrame, folder: str) -> DataFrame
     members = classes.select("id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = stage(members.join(shared, "band"), f"{folder}/members")
-    involved = members.select("id").distinct()
-    known = stage(classes.select("id", "bits").join(involved, "id"), f"{folder}/involved")
-    sets = stage(_sets(docs, known.select("id")), f"{folder}/sets")
+    known = stage(members.select("id").distinct(), f"{folder}/involved")
+    sets = stage(_sets(docs, known), f"{folder}/sets")
 
     links = labels = None
     for step in range(PIVOT_ROUNDS + 1):
@@ -128,9 +122,11 @@ def _link_classes(docs: DataFrame, classes: DataFrame, folder: str) -> DataFrame
         placed = stage(members.join(placed, "id"), f"{folder}/placed{step}")
         pairs = _with_pivot(placed, step) if step < PIVOT_ROUNDS else _apart(placed, sets, folder)
         found = stage(_similar(pairs, sets), f"{folder}/links{step}")
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = components(links, f"{folder}/components{step}")
+        if links is None:
+            links, labels = found, components(found, f"{folder}/components{step}")
+        elif not found.isEmpty():
+            links, joined = links.union(found), found.union(labels.select("id", "component"))
+            labels = components(joined, f"{folder}/components{step}")
     return labels
 
 
@@ -138,7 +134,7 @@ def _place(known: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:
     """Each document with its component and its number of links so far."""
     ends = links.select(F.col("a").alias("id")).union(links.select("b")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
     return known.join(labels, "id", "left").join(ends, "id", "left").select(
-        "id", "bits", F.coalesce("component", "id").alias("component"), F.coalesce("links", F.lit(0)).alias("links")
+        "id", F.coalesce("component", "id").alias("component"), F.coalesce("links", F.lit(0)).alias("links")
     )
 
 
@@ -155,15 +151,19 @@ def _with_pivot(placed: DataFrame, step: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The shingle sets (id, shingles) of the documents with the given ids."""
+    """The shingle sets (id, shingles, parity) of the documents with the given ids.
+
+    Bit i of parity tells whether an odd number of shingles falls on i.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text).view(np.int64) for text in texts(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+            odd = [np.packbits(np.bincount(x & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1).view(np.int64) for x in found]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))], ["id", "shingles", "parity"])
 
     rows = docs.select(F.col("doc_id").alias("id"), "text").join(small(ids), "id", "left_semi")
-    return rows.mapInArrow(run, f"id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>")
+    return rows.mapInArrow(run, f"id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>, parity array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -182,8 +182,9 @@ def _apart(placed: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
 
     Most members of a bucket are by now in one component.  One of the two is
     always outside it, so only those few are matched with the bucket's members.
-    Shingles that no other such document has bound what a document can share,
-    which rules out heavily edited copies; signatures rule out most others.
+    Two exact bounds on what a pair shares spare most comparisons: a document
+    shares no shingle that only it has, and two sets differ in at least as many
+    shingles as their parities differ in bits.
     """
     sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
@@ -192,30 +193,30 @@ def _apart(placed: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     able = stage(_able(sets, placed.select("id").distinct()), f"{folder}/able")
     placed = placed.join(able, "id")
 
-    side = lambda x: [F.col("id").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("component", "bits", "n", "shared")), (F.col("component") != F.col("main")).alias(f"{x}_outside")]
+    side = lambda x: [F.col("id").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("component", "parity", "n", "shared")), (F.col("component") != F.col("main")).alias(f"{x}_outside")]
     outside, others = placed.where("component != main").select("band", *side("a")), placed.select("band", *side("b"))
     once = ~F.col("b_outside") | (F.col("a") < F.col("b"))
-    most = F.least("a_shared", "b_shared")
-    able = 100 * most >= SIMILAR_PERCENT * (F.col("a_n") + F.col("b_n") - most)
+    most, total = F.least("a_shared", "b_shared"), F.col("a_n") + F.col("b_n")
+    able = 100 * most >= SIMILAR_PERCENT * (total - most)
+    # Of total = 2 * common + differing, a link leaves differing at most this share.
+    close = (100 + SIMILAR_PERCENT) * _differing_bits("a_parity", "b_parity") <= (100 - SIMILAR_PERCENT) * total
     return outside.join(others, "band").where(
-        (F.col("a_component") != F.col("b_component")) & once & able & (_different("a_bits", "b_bits") <= MOST_DIFFERENT)
+        (F.col("a_component") != F.col("b_component")) & once & able & close
     ).select("a", "b").distinct()
 
 
 def _able(sets: DataFrame, ids: DataFrame) -> DataFrame:
-    """Those of the ids that can be similar to another, with the size of their set and what of it others have too."""
+    """Those of the ids that can be similar to another, with their set's size and parity and what of it others have too."""
     rows = sets.join(ids.select("id"), "id", "left_semi")
     own = rows.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
         F.count(F.lit(1)).alias("times"), F.min("id").alias("id")
     ).where("times = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    shared = rows.select("id", F.size("shingles").alias("n")).join(own, "id", "left").select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
+    shared = rows.select("id", "parity", F.size("shingles").alias("n")).join(own, "id", "left").select("id", "parity", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
     return shared.where(100 * F.col("shared") >= SIMILAR_PERCENT * F.col("n"))
 
 
-def _different(a: str, b: str) -> Column:
-    """In how many coordinates two signatures' last two bits differ."""
+def _differing_bits(a: str, b: str) -> Column:
     total = F.lit(0)
-    for i in range(COORDINATES // 32):
-        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        total += F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    for i in range(PARITY_BITS // 64):
+        total += F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]))
     return total
