@@ -224,7 +224,8 @@ def accepted_answers(posts: DataFrame) -> DataFrame:
 TAG_ITEM = r"<([^<>]+)>"
 
 
-def _post_tag_names(posts: DataFrame) -> DataFrame:
+def post_tag_names(posts: DataFrame) -> DataFrame:
+    """One row per post and distinct tag of its tag list."""
     names = F.regexp_extract_all(F.col("Tags"), F.lit(TAG_ITEM), 1)
     cut = F.transform(names, lambda n: F.substring(n, 1, 32))
     return posts.select("site", F.col("Id").alias("PostId"), F.explode(F.array_distinct(cut)).alias("Tag"))
@@ -232,7 +233,7 @@ def _post_tag_names(posts: DataFrame) -> DataFrame:
 
 def tags(posts: DataFrame) -> DataFrame:
     """Tag dimension per site, numbered in code-point order of the tag."""
-    distinct = _post_tag_names(posts).select("site", "Tag").distinct()
+    distinct = post_tag_names(posts).select("site", "Tag").distinct()
     # Binary string order is code-point order.
     numbered = keys.number_rows(distinct, ["site"], [F.col("Tag").asc()], "Id")
     return numbered.select("site", F.col("Id").cast("int").alias("Id"), "Tag")
@@ -240,7 +241,7 @@ def tags(posts: DataFrame) -> DataFrame:
 
 def post_tags(posts: DataFrame, tag_dim: DataFrame) -> DataFrame:
     """Bridge of posts to tags, one row per post and distinct tag."""
-    items = _post_tag_names(posts)
+    items = post_tag_names(posts)
     return items.join(tag_dim, ["site", "Tag"], "inner").select(
         "site", "PostId", F.col("Id").alias("TagId")
     ).distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from qadump import schema, workspace
 from qadump.functions import values
-from qadump.operators import conform, discovery, entities, integrity, keys, reports, stats
+from qadump.operators import conform, contributions, discovery, entities, integrity, keys, reports, stats
 from qadump.plans import importer, sinks
 from qadump.plans.loads import Landing
 from qadump.sources import catalog, dumps
@@ -484,6 +484,49 @@ def top_users_by_reputation(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_users_by_reputation(_landing(spark, root, "top-users").users().rows)
 
 
+def post_answer_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Median time to the first answer, per site and month."""
+    return contributions.post_answer_latency(_landing(spark, root, "latency").posts().rows)
+
+
+def badge_award_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Awards and recipients of every badge type."""
+    landing = _landing(spark, root, "awards")
+    return contributions.badge_award_counts(landing.badges(), landing.badge_types())
+
+
+def edit_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Revisions and editors of every post with a history."""
+    kept, _ = _landing(spark, root, "edits").pruned_post_history()
+    return contributions.edit_activity(kept)
+
+
+def comment_density(spark: SparkSession, root: str) -> DataFrame:
+    """Comments per question and per answer of each site."""
+    landing = _landing(spark, root, "density")
+    kept, _ = landing.pruned_comments()
+    return contributions.comment_density(landing.posts().rows, kept)
+
+
+def user_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Everything each user contributed to their site, in counts."""
+    landing = _landing(spark, root, "contributions")
+    kept, _ = landing.pruned_comments()
+    return contributions.user_contributions(landing.users().rows, landing.posts().rows, kept, landing.badges())
+
+
+def user_tag_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Who answers best on which tag of a site."""
+    return contributions.user_tag_scores(_landing(spark, root, "tag-scores").posts().rows)
+
+
+def audit_post_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts whose stored counts disagree with the published rows."""
+    landing = _landing(spark, root, "post-counts")
+    kept, deleted = landing.pruned_comments()
+    return contributions.audit_post_counts(landing.posts().rows, kept, deleted)
+
+
 # ------------------------------------------------------------ discovery
 
 
