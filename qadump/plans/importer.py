@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from qadump import schema, workspace
 from qadump.functions import values
-from qadump.operators import integrity, keys, stats
+from qadump.operators import discovery, integrity, keys, stats
 from qadump.plans import sinks
 from qadump.plans.loads import Landing
+from qadump.sources import dumps
 
 # Clean tables that are plain filters or projections of staged loads.
 READ_FROM_LOADS = {"Users", "Posts", "BadgeTypes"}
@@ -112,6 +113,9 @@ def import_counts(landing: Landing, written: dict[str, DataFrame], rejects: Data
     )
 
 
+LOG_SCHEMA = "site string, started_at timestamp_ntz, finished_at timestamp_ntz, status string"
+
+
 def import_sites(spark: SparkSession, root: str, database: str = "sample_rep",
                  warehouse: str | None = None, lookup: DataFrame | None = None,
                  sites: list[str] | None = None, on_violation: str = "report",
@@ -168,10 +172,32 @@ def import_sites(spark: SparkSession, root: str, database: str = "sample_rep",
     finished = dt.datetime.now()
     log = spark.createDataFrame(
         [(s, started, finished, "ok") for s in site_names],
-        "site string, started_at timestamp_ntz, finished_at timestamp_ntz, status string",
+        LOG_SCHEMA,
     )
     log.write.mode("append").parquet(f"{db_location}/_load_log")
 
     counts = import_counts(landing, clean, rejects, pruned, site_list)
     counts = workspace.stage(counts, f"{run}/counts")
     return ImportResult(database, warehouse, counts, published, summary)
+
+
+def import_pending_sites(spark: SparkSession, root: str, load_log: DataFrame, database: str, warehouse: str,
+                         lookup: DataFrame | None = None, sites_at_once: int = 500) -> DataFrame:
+    """Import the sites that neither ``load_log`` nor this database's own log has as loaded.
+
+    Sites are imported in groups of ``sites_at_once``, and each group is logged
+    after all its writes.  A rerun after a stop redoes only unfinished groups.
+    Returns the counts of the sites imported by this call.
+    """
+    own_log = f"{warehouse}/{database}.db/_load_log"
+    loaded = discovery.loaded_sites(load_log)
+    if sinks.path_exists(spark, own_log):
+        loaded = loaded.union(discovery.loaded_sites(spark.read.schema(LOG_SCHEMA).parquet(own_log)))
+    found = dumps.sites_with_lines([dumps.read_dump_lines(spark, root, spec) for spec in schema.DUMPS])
+    pending = sorted(r["site"] for r in found.join(loaded, "site", "left_anti").collect())
+
+    counts = spark.createDataFrame([], ", ".join(f"{c} {'string' if c in ('site', 'table_name') else 'bigint'}" for c in COUNT_COLUMNS))
+    for i in range(0, len(pending), sites_at_once):
+        group = import_sites(spark, root, database, warehouse, lookup, pending[i : i + sites_at_once])
+        counts = counts.union(group.counts.select(*COUNT_COLUMNS))
+    return counts

@@ -353,21 +353,18 @@ def import_sites(spark: SparkSession, root: str) -> DataFrame:
     return _import(spark, root).counts.select(*importer.COUNT_COLUMNS)
 
 
-def import_pending_sites(spark: SparkSession, root: str) -> DataFrame:
-    """Import only the sites without a successful load run."""
-    log = dumps.read_table(spark, root, "load_log")
-    loaded = {r["site"] for r in discovery.loaded_sites(log).collect()}
-    all_sites = sorted(
-        r["site"] for r in dumps.sites_with_lines(
-            [dumps.read_dump_lines(spark, root, s) for s in schema.DUMPS]
-        ).collect()
+def import_pending_sites(spark: SparkSession, root: str, database: str | None = None,
+                         warehouse: str | None = None) -> DataFrame:
+    """Import only the sites without a successful load run.
+
+    Name a lasting database and warehouse folder to resume a stopped import;
+    without them each call publishes to a database of its own.
+    """
+    return importer.import_pending_sites(
+        spark, root, dumps.read_table(spark, root, "load_log"),
+        database or f"qadump_{uuid.uuid4().hex[:12]}",
+        warehouse or f"{workspace.new_run_dir(spark, 'pending')}/warehouse", _lookup(spark, root),
     )
-    pending = [s for s in all_sites if s not in loaded]
-    if not pending:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {'string' if c in ('site', 'table_name') else 'bigint'}" for c in importer.COUNT_COLUMNS
-        ))
-    return _import(spark, root, sites=pending).counts.select(*importer.COUNT_COLUMNS)
 
 
 def _published_tables(spark: SparkSession, result: importer.ImportResult) -> dict[str, DataFrame]:

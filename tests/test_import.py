@@ -1,10 +1,12 @@
-"""Every dump record of an import is accounted for exactly once."""
+"""Imports account for every dump record, and resume after a stop."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from qadump.plans import jobs
+from qadump.plans import importer, jobs, sinks
+from qadump.sources import dumps
 
 
 def test_every_record_is_loaded_or_accounted_for(spark, small):
@@ -17,3 +19,26 @@ def test_every_record_is_loaded_or_accounted_for(spark, small):
     assert dumps.where(F.col("loaded") < 0).count() == 0
     loaded_posts = counts.where(F.col("table_name") == "Posts").agg(F.sum("loaded")).first()[0]
     assert loaded_posts == jobs.load_posts(spark, small).count()
+
+
+def test_stopped_import_redoes_only_unfinished_sites(spark, small, tmp_path, monkeypatch):
+    log = dumps.read_table(spark, small, "load_log")
+
+    def run():
+        counts = importer.import_pending_sites(spark, small, log, "resumed", str(tmp_path), sites_at_once=1)
+        return {r["site"] for r in counts.select("site").distinct().collect()}
+
+    define_views, calls = sinks.define_views, []
+
+    def stop_at_second_site(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise InterruptedError
+        define_views(*args)
+
+    monkeypatch.setattr(sinks, "define_views", stop_at_second_site)
+    with pytest.raises(InterruptedError):
+        run()
+    assert run() == {"peljor2"}
+    assert run() == set()
+    assert {r["site"] for r in spark.table("resumed.Posts").select("site").distinct().collect()} == {"elis1", "peljor2"}
