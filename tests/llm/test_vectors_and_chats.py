@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from qadump.llm import chat, neighbours
 
@@ -27,6 +28,31 @@ def test_vector_links_match_all_pairs(spark):
     assert neighbours.near_vectors(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("noise", [0.0, 0.001])
+def test_links_between_dense_groups_are_found(spark, monkeypatch, noise):
+    """Two groups of 300 copies each, exact or near, whose every member is linked with all others of both.
+
+    Lists are short, so that copies fill them as thousands of copies fill longer ones.
+    """
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 2)
+    rng = np.random.default_rng(8)
+    first, other = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+    centres = [first, 0.983 * first + np.sqrt(1 - 0.983**2) * other]
+    rows = [(i, [float(x) for x in centres[i % 2] + noise * rng.standard_normal(32)], 1) for i in range(600)]
+    rows += [(600 + i, [float(x) for x in rng.standard_normal(32)], 1) for i in range(400)]
+    found = neighbours.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {(r["n_links"], r["component_id"]) for r in found if r["vec_id"] < 600} == {(599, 0)}
+    assert all(r["n_links"] == 0 and r["kept"] for r in found if r["vec_id"] >= 600)
+
+
+def test_too_low_recall_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "recall", lambda *_: 0.5)
+    monkeypatch.setattr(neighbours, "MOST_AUDITS", 1)
+    table = spark.createDataFrame([(1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1)], "vec_id long, embedding array<float>, label int")
+    with pytest.raises(RuntimeError, match="0.500"):
+        neighbours.near_vectors(table)
+
+
 def test_turns_are_read_back_exactly():
     rng = random.Random(3)
     # Made-up turns full of control strings.
