@@ -25,8 +25,12 @@ def shapes(text: np.ndarray) -> np.ndarray:
     return signs[np.append(True, signs[1:] != signs[:-1])] if len(signs) else signs
 
 
-def ngram_buckets(text: np.ndarray, bits: int) -> np.ndarray:
-    """The buckets, of 2 ** bits, of the words and of runs of one to three word shapes."""
+def ngram_hashes(text: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words and of runs of one to three word shapes."""
     words, forms = word_hashes(text), word_hashes(shapes(text))
-    grams = [words, *(shingle_hashes(forms, n) for n in (1, 2, 3) if len(forms) >= n)]
-    return (np.concatenate(grams) >> np.uint64(64 - bits)).astype(np.int32)
+    return np.concatenate([words, *(shingle_hashes(forms, n) for n in (1, 2, 3) if len(forms) >= n)])
+
+
+def ngram_buckets(text: np.ndarray, bits: int) -> np.ndarray:
+    """The buckets, of 2 ** bits, of a text's n-grams."""
+    return (ngram_hashes(text) >> np.uint64(64 - bits)).astype(np.int32)

@@ -1,8 +1,9 @@
 """Quality rules: plain text counts, then a likelihood ratio against a trusted part of the corpus.
 
-Two multinomials over hashed word n-grams are counted, one over all documents
-and one over the documents that a label trusts.  A document passes if the mean
-log ratio of its n-grams, trusted over raw, reaches a fixed threshold.
+Every n-gram is counted under its own 64-bit hash, over all documents and over
+the documents that a label trusts.  A document passes if the mean log ratio of
+its n-grams, trusted over raw, reaches a fixed threshold.  The few n-grams that
+make up most of any text are looked up in memory, all others by a join.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 
 from qadump.llm.hashing import shingle_hashes, texts, word_bounds, word_hashes
 from qadump.llm.joins import small
-from qadump.llm.ngrams import ngram_buckets
+from qadump.llm.ngrams import ngram_hashes
+from qadump.workspace import new_run_dir, stage
 
-BUCKET_BITS = 16
+COMMON_SHARE = 1 / 65536
+BLOCK_NGRAMS = 1 << 22
 SMOOTHING = 1.0
 LEAST_RATIO = -1.0
 LEAST_WORDS = 50
@@ -65,57 +68,84 @@ def text_counts(text: np.ndarray) -> tuple[int, int, int, int, int]:
     return len(starts), int(is_start.sum()) - white, int(_SYMBOLS[text].sum()), duplicates, repeated
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """Per bucket, the log of its share among the trusted documents' n-grams over its share among all.
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Per n-gram its hash, log_ratio and whether it is common: of at least COMMON_SHARE of all n-grams.
 
-    Every document is counted.  Each task adds up its own documents, so what
-    is shuffled and returned is bounded by the number of buckets.  Without a
-    trusted document all ratios are zero and every document reaches the threshold.
+    log_ratio compares how often the trusted documents hold the n-gram with
+    how often they would at its share in all documents, both smoothed, so an
+    n-gram seen once says little.  Every document is counted.  Without a trusted
+    document all ratios are zero and every document reaches the threshold.
     """
     marks = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("trusted", F.lit(True))
     rows = docs.select("doc_id", "text").join(small(marks), "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
+        held, size = ([], []), 0
         for batch in batches:
             for text, trust in zip(texts(batch["text"]), batch["trusted"].to_pylist()):
-                buckets = ngram_buckets(text, BUCKET_BITS)
-                for row in sums[: 1 + trust]:
-                    np.add.at(row, buckets, 1)
-        used = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[0][used]), pa.array(sums[1][used])], ["bucket", "n", "trusted"])
-
-    found = rows.mapInArrow(add_up, "bucket long, n long, trusted long").groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("trusted").alias("trusted")).toPandas()
-    sums = np.full((2, 1 << BUCKET_BITS), SMOOTHING)
-    sums[:, found["bucket"].to_numpy(np.int64)] += found[["n", "trusted"]].to_numpy().T
-    if not found["trusted"].sum():
-        return np.zeros(1 << BUCKET_BITS)
-    shares = sums / sums.sum(axis=1, keepdims=True)
-    return np.log(shares[1] / shares[0])
-
-
-def judge(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+                held[trust].append(ngram_hashes(text))
+                size += len(held[trust][-1])
+                if size >= BLOCK_NGRAMS:
+                    yield _summed(*held)
+                    held, size = ([], []), 0
+        if size:
+            yield _summed(*held)
+
+    found = rows.mapInArrow(add_up, "ngram long, n long, trusted long").groupBy("ngram").agg(F.sum("n").alias("n"), F.sum("trusted").alias("trusted"))
+    found = stage(found, f"{new_run_dir(docs.sparkSession, 'quality')}/ngrams")
+    total, trusted_total = found.agg(F.sum("n"), F.sum("trusted")).first()
+    expected = F.col("n") * ((trusted_total or 0) / (total or 1))
+    return found.select(
+        "ngram", F.log((F.col("trusted") + SMOOTHING) / (expected + SMOOTHING)).alias("log_ratio"), (F.col("n") >= COMMON_SHARE * (total or 0)).alias("common")
+    )
+
+
+def _summed(others: list[np.ndarray], trusted: list[np.ndarray]) -> pa.RecordBatch:
+    """Each n-gram of the two lists once, with its number in both and in trusted."""
+    ngrams, which = np.unique(np.concatenate([*others, *trusted]), return_inverse=True)
+    first = sum(map(len, others))
+    counts = (np.bincount(x, minlength=len(ngrams)) for x in (which, which[first:]))
+    return pa.RecordBatch.from_arrays([pa.array(ngrams.view(np.int64)), *map(pa.array, counts)], ["ngram", "n", "trusted"])
+
+
+def judge(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     """One row per document with its counts, its mean log ratio and whether it is kept.
 
     Null and empty texts have no words and fail the plain rules, as do texts
     of fewer than 50 words and texts of which more than half the words are
     repeated.  Repeated rows are judged alike; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    common = ratios.where("common").orderBy("ngram").select("ngram", "log_ratio").toPandas()
+    # The last entry is never met: it lets every search end inside the arrays.
+    known = np.append(common["ngram"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(common["log_ratio"].to_numpy(float), 0.0)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ngrams, values = shared.value
         for batch in batches:
-            rows = []
+            rows, rare = [], []
             for text in texts(batch["text"]):
-                buckets = ngram_buckets(text, BUCKET_BITS)
-                rows.append((*text_counts(text), float(shared.value[buckets].mean()) if len(buckets) else 0.0))
-            columns = [pa.array(c, pa.int64()) for c in list(zip(*rows))[:-1]] or [pa.array([], pa.int64())] * len(COUNTS)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns, pa.array([r[-1] for r in rows], pa.float64())], ["doc_id", *COUNTS, "log_ratio"])
-
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in COUNTS)}, log_ratio double"
+                own = ngram_hashes(text).view(np.int64)
+                at = np.searchsorted(ngrams[:-1], own)
+                met = ngrams[at] == own
+                rare.append(own[~met])
+                rows.append((*text_counts(text), len(own), float(values[at[met]].sum())))
+            columns = [pa.array(c, pa.int64()) for c in list(zip(*rows))[:-1]] or [pa.array([], pa.int64())] * (len(COUNTS) + 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *columns, pa.array([r[-1] for r in rows], pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
+                ["doc_id", *COUNTS, "n_ngrams", "common_sum", "rare"],
+            )
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in COUNTS)}, n_ngrams long, common_sum double, rare array<long>"
+    measured = docs.select("doc_id", "text").mapInArrow(measure, schema).withColumn("row", F.monotonically_increasing_id())
+    measured = stage(measured, f"{new_run_dir(docs.sparkSession, 'quality')}/measured")
+    rare = measured.select("row", F.explode("rare").alias("ngram")).join(ratios.where("not common"), "ngram").groupBy("row").agg(F.sum("log_ratio").alias("rare_sum"))
+    # Sums in another order differ in their last digits; rounding makes reruns and repeated rows agree.
+    mean = F.round((F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0))) / F.col("n_ngrams"), 9)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return (
-        docs.select("doc_id", "text").mapInArrow(measure, schema)
+        measured.join(rare, "row", "left")
+        .select("doc_id", *COUNTS, F.when(F.col("n_ngrams") > 0, mean).otherwise(0.0).alias("log_ratio"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= LEAST_RATIO))
     )

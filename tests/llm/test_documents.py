@@ -14,6 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from qadump.llm import bpe, classifier, minhash, mixing, piece_counts, quality_rules, repeats, sharding
+from qadump.llm.hashing import word_hashes
 from qadump.llm.vocabulary import vocabulary_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -185,6 +186,20 @@ def test_quality_counts_and_verdicts(spark, data_dir):
     assert sum(right) >= 0.98 * len(right)
 
 
+def test_rare_words_keep_their_own_evidence(spark):
+    """Two words whose hashes begin with the same 16 bits, one of trusted texts only, the other of all others."""
+    seen = {}
+    for word in ("".join(letters) for letters in itertools.product("abcdefgh", repeat=5)):
+        start = int(word_hashes(np.frombuffer(word.encode(), np.uint8))[0]) >> 48
+        if start in seen:
+            break
+        seen[start] = word
+    docs = table(spark, {i: " ".join([word if i % 2 else seen[start]] * 60) for i in range(40)})
+    trusted = docs.where("doc_id % 2 = 1")
+    found = {r["doc_id"]: r["log_ratio"] for r in quality_rules.judge(docs, quality_rules.log_ratios(docs, trusted)).collect()}
+    assert found[1] > 0.1 and found[0] < -1
+
+
 def test_classifier_separates_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     quality = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
