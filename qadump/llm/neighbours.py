@@ -62,7 +62,7 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
         if found >= LEAST_RECALL:
             break
     else:
-        raise RuntimeError(f"only {found:.3f} of the links were found after {MOST_AUDITS} searches; {LEAST_RECALL} are needed")
+        raise RuntimeError(f"only {found:.3f} of a vector's links were found on average after {MOST_AUDITS} searches; {LEAST_RECALL} are needed")
     linked = small(labels.join(counts, "id").withColumnRenamed("id", "node"))
     members = units.join(small(twins), "twin_key", "left").select("id", F.coalesce("first", "id").alias("node"), F.coalesce("copies", F.lit(1)).alias("copies"))
     known = members.join(linked, "node", "left").select(
@@ -217,7 +217,10 @@ def _count_links(units: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def recall(units: DataFrame, counts: DataFrame, seed: int = 0) -> float:
-    """Share of the links of AUDITED vectors, found by comparing them with every vector, that counts holds."""
+    """Mean over AUDITED vectors of the share of their links, found by comparing them with every vector, that counts holds.
+
+    Each vector that has links weighs the same, however many it has.
+    """
     sample = units.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(AUDITED).collect()
     by_label: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for label in {row["label"] for row in sample}:
@@ -235,5 +238,6 @@ def recall(units: DataFrame, counts: DataFrame, seed: int = 0) -> float:
                     yield pa.RecordBatch.from_arrays([pa.array(queries), pa.array(linked @ batch["copies"].to_numpy()[rows][own])], ["id", "n"])
 
     exact = units.mapInArrow(search, f"id {units.schema['id'].dataType.simpleString()}, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    total = exact.join(counts, "id", "left").agg(F.sum("n").alias("n"), F.sum(F.least("n", F.coalesce("n_links", F.lit(0)))).alias("found")).first()
-    return total["found"] / total["n"] if total["n"] else 1.0
+    share = F.least("n", F.coalesce("n_links", F.lit(0))) / F.col("n")
+    mean = exact.where("n > 0").join(counts, "id", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if mean is None else mean

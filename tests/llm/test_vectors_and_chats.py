@@ -45,6 +45,15 @@ def test_links_between_dense_groups_are_found(spark, monkeypatch, noise):
     assert all(r["n_links"] == 0 and r["kept"] for r in found if r["vec_id"] >= 600)
 
 
+def test_recall_weighs_vectors_alike(spark):
+    """A group of 100 copies whose links are all counted does not hide 50 pairs whose links are not."""
+    places = [0] * 100 + [1 + i // 2 for i in range(100)]
+    rows = [(i, "1/51", [float(place == k) for k in range(51)], 1) for i, place in enumerate(places)]
+    units = spark.createDataFrame(rows, "id long, label string, unit array<double>, copies long")
+    counts = spark.createDataFrame([(i, 99) for i in range(100)], "id long, n_links long")
+    assert neighbours.recall(units, counts) == pytest.approx(0.5)
+
+
 def test_too_low_recall_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "recall", lambda *_: 0.5)
     monkeypatch.setattr(neighbours, "MOST_AUDITS", 1)
