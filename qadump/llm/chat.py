@@ -1,6 +1,7 @@
 """Chat formatting: records of many layouts become one training text with marked turns.
 
-A record's layout is recognised by the fingerprint of its nested field paths.
+A record's layout is recognised by the fingerprint of those of its nested field
+paths that concern any layout; other fields, such as an id, are ignored.
 Each known layout has a declarative mapping to turns of a role and a text.
 The turns are written with a template whose control strings are escaped inside
 texts, so the output can be read back exactly.
@@ -55,17 +56,23 @@ def _layout_paths(layout: dict) -> set[str]:
     return {f".{layout['turns']}[].{layout[x]}" for x in ("role", "text")}
 
 
+_NAMED = set().union(*map(_layout_paths, LAYOUTS))
 _BY_FINGERPRINT = {fingerprint(_layout_paths(layout)): layout for layout in LAYOUTS}
 
 
+def _concerns_layout(path: str) -> bool:
+    """Whether a layout names the path, or a path above or below it, which shows a field of another shape."""
+    return any(f"{a}.".startswith((f"{b}.", f"{b}[")) for named in _NAMED for a, b in ((path, named), (named, path)))
+
+
 def turns(record: dict) -> list[tuple[str, str]] | None:
     """Role and text of each turn in order, nulls as empty strings; None for an unknown layout."""
-    layout = _BY_FINGERPRINT.get(fingerprint(field_paths(record)))
+    layout = _BY_FINGERPRINT.get(fingerprint(set(filter(_concerns_layout, field_paths(record)))))
     if layout is None:
         return None
     if "fields" in layout:
         return [(role, record[name] or "") for name, role in layout["fields"].items()]
-    found = [(x[layout["role"]] or "", x[layout["text"]] or "") for x in record[layout["turns"]]]
+    found = [(x.get(layout["role"]) or "", x.get(layout["text"]) or "") for x in record[layout["turns"]]]
     return [(ROLES.get(role, role), text) for role, text in found] if layout["role"] == "from" else found
 
 

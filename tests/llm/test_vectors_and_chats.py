@@ -81,6 +81,15 @@ def test_layouts_give_the_same_turns():
     assert chat.turns({"other": 1}) is None
 
 
+def test_fields_beside_a_layout_are_ignored():
+    # Made-up records.
+    messages = [{"role": "user", "content": "hi", "name": "x"}, {"role": "assistant", "content": "yes"}]
+    assert chat.turns({"id": 7, "messages": messages}) == [("user", "hi"), ("assistant", "yes")]
+    assert chat.turns({"id": 7, "messages": [*messages, {"role": "assistant", "calls": [1]}]})[2] == ("assistant", "")
+    for other in ("text", None, {"role": "user", "content": {"parts": ["hi"]}}):
+        assert chat.turns({"messages": [*messages, other]}) is None
+
+
 def test_conversations_with_nulls_and_repeats(spark):
     rows = [(1, 0, "user", None), (1, 0, "user", None), (1, None, None, "x"), (None, 1, "assistant", "y")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
