@@ -1,7 +1,7 @@
 """Quality classifier: logistic regression over hashed word n-grams.
 
-Features are the hashed words and word pairs of a whole text, scaled to unit
-length.  The weights are learnt by follow-the-regularised-leader updates, one
+Features are the hashed words of a whole text and runs of one to three word
+shapes, scaled to unit length.  The weights are learnt by follow-the-regularised-leader updates, one
 document at a time, in a single task over a bounded sample of labelled
 documents; every document is then scored as a sparse dot product.
 """
