@@ -104,13 +104,14 @@ def repair(kinds: bytes) -> tuple[int, str]:
 
 def _in_order(turns: DataFrame, *first: str) -> DataFrame:
     """Whole conversations in a task, sorted by turn (null first), role and text; copies stay."""
-    digest = F.md5(F.concat_ws(":", F.length("role"), "role", "text"))
-    keyed = turns.withColumns({"_start": F.substring("text", 1, 32), "_said": digest})
-    return keyed.repartition("conv_id").sortWithinPartitions("conv_id", *first, "turn", "role", "_start", "_said")
+    return turns.repartition("conv_id").sortWithinPartitions("conv_id", *first, "turn", "role", "start", "said")
 
 
 def _filled(turns: DataFrame) -> DataFrame:
-    return turns.select("conv_id", "turn", F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text"))
+    """The turns without null roles and texts, and what stands for a text in their order."""
+    filled = turns.select("conv_id", "turn", F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text"))
+    digest = F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text")))
+    return filled.withColumns({"start": F.substring("text", 1, 32), "said": digest})
 
 
 AUDIT = "gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string"
@@ -132,9 +133,8 @@ def audit_conversations(turns: DataFrame, conversations: DataFrame | None = None
     kind = turns.schema["conv_id"].dataType.simpleString()
     visible = F.rtrim("text", F.lit(BLANKS))
     cut = ~(visible.endswith(".") | visible.endswith("!") | visible.endswith("?"))
-    narrow = _in_order(_filled(turns)).select(
-        "conv_id", "turn", F.substring("role", 1, 1).alias("initial"), F.unhex("_said").alias("said"), (visible == "").alias("blank"), cut.alias("cut"),
-    )
+    marked = _filled(turns).select("conv_id", "turn", "role", "start", "said", (visible == "").alias("blank"), cut.alias("cut"))
+    narrow = _in_order(marked).select("conv_id", "turn", F.substring("role", 1, 1).alias("initial"), "said", "blank", "cut")
     if conversations is not None:
         absent = conversations.select("conv_id").distinct().join(turns.select("conv_id").distinct(), "conv_id", "left_anti")
 
@@ -196,8 +196,8 @@ def repair_turns(turns: DataFrame, audits: DataFrame) -> DataFrame:
     conversations in order, one turn at a time beside the batch.
     """
     kind = turns.schema["conv_id"].dataType.simpleString()
-    steps = audits.select("conv_id", F.lit(0).alias("_step"), F.lit(None).cast(turns.schema["turn"].dataType).alias("turn"), F.lit("").alias("role"), F.col("audit").alias("text"))
-    both = steps.unionByName(_filled(turns).withColumn("_step", F.lit(1)))
+    steps = audits.select("conv_id", F.lit(0).alias("step"), F.col("audit").alias("text"))
+    both = steps.unionByName(_filled(turns).withColumn("step", F.lit(1)), allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         audit, at, state, position = "", 0, START, 0
@@ -215,7 +215,7 @@ def repair_turns(turns: DataFrame, audits: DataFrame) -> DataFrame:
                 out.append((conv_id, position, role if letter == "K" else ROLES[state], text))
             yield _batch(out, kind, "position long, role string, text string")
 
-    return _in_order(both, "_step").select("conv_id", "_step", "role", "text").mapInArrow(run, f"conv_id {kind}, position long, role string, text string")
+    return _in_order(both, "step").select("conv_id", "step", "role", "text").mapInArrow(run, f"conv_id {kind}, position long, role string, text string")
 
 
 def digest_turns(repaired: DataFrame) -> DataFrame:
