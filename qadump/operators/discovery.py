@@ -80,10 +80,7 @@ def match_file_types(links: DataFrame, types: str = "7z") -> DataFrame:
     The type list is a parameter, split on commas with empty items kept; it is
     expanded onto each link in place, so no join is needed.
     """
-    items = types.split(",")
-    typed = links.select(
-        "*", F.posexplode(F.array(*[F.lit(t) for t in items])).alias("_tpos", "type")
-    )
+    typed = links.select("*", F.posexplode(values.split_file_types(F.lit(types))).alias("_tpos", "type"))
     return typed.where(
         F.instr(F.col("href"), F.concat(F.lit("."), F.col("type"))) > 0
     ).select(

@@ -7,8 +7,10 @@ order, then reject survivors whose required values cannot be stored.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,19 +37,15 @@ class Loaded:
     flagged: DataFrame
     columns: list[str]  # published columns
 
-    @property
-    def survivors(self) -> DataFrame:
-        return self.flagged.drop("_reason")
-
     @property
     def rows(self) -> DataFrame:
         return self.flagged.where(F.col("_reason").isNull()).select(*self.columns)
 
     @property
     def rejected(self) -> DataFrame:
-        """site, line_no, Id and reason of each rejected survivor."""
+        """source, site, line_no, line and reason of each rejected survivor."""
         return self.flagged.where(F.col("_reason").isNotNull()).select(
-            "site", "line_no", F.col("Id").cast("bigint").alias("Id"), F.col("_reason").alias("reason")
+            F.lit(self.spec.source).alias("source"), "site", "line_no", "line", F.col("_reason").alias("reason")
         )
 
     def with_flagged(self, flagged: DataFrame) -> "Loaded":
@@ -55,7 +53,10 @@ class Loaded:
 
 
 def typed_records(scanned: DataFrame, spec: DumpSpec, generate_ids: bool = True) -> DataFrame:
-    """Typed records with the final Id: generated where missing, else as read."""
+    """Typed records with the final Id: generated where missing, else as read.
+
+    A generated Id beyond the range of its type is NULL.
+    """
     typed = conform.type_records(scanned, spec)
     if generate_ids:
         out = keys.assign_missing_ids(typed)
@@ -64,13 +65,21 @@ def typed_records(scanned: DataFrame, spec: DumpSpec, generate_ids: bool = True)
             "id_generated", F.lit(False)
         )
     id_type = schema.INT_KINDS[spec.field("Id").kind][0]
-    return out.withColumn("Id", F.col("Id").cast(id_type))
+    return out.withColumn("Id", F.col("Id").try_cast(id_type))
+
+
+def _survivors(records: DataFrame) -> DataFrame:
+    """The first record of each Id; records for which no Id was left all stay."""
+    alone = records.withColumn("_alone", F.when(F.col("Id").isNull(), F.col("line_no")))
+    return keys.keep_first_by_key(alone, ["site", "Id", "_alone"]).drop("_alone")
 
 
 def _load(records: DataFrame, spec: DumpSpec, reject_reason: Column,
           columns: list[str] | None = None) -> Loaded:
-    survivors = keys.keep_first_by_key(records, ["site", "Id"])
-    flagged = survivors.withColumn("_reason", reject_reason)
+    if "line" not in records.columns:
+        records = records.withColumn("line", F.lit(None).cast("string"))
+    no_id = F.when(F.col("Id").isNull(), F.lit("bad_integer"))
+    flagged = _survivors(records).withColumn("_reason", F.coalesce(reject_reason, no_id))
     return Loaded(spec, records, flagged, columns or ["site", *spec.names])
 
 
@@ -104,9 +113,7 @@ def load_post_history(scanned: DataFrame) -> Loaded:
 
 def stage_badges(scanned: DataFrame) -> DataFrame:
     """Badge awards with typed ids; Name, Date and TagBased stay (cut) text."""
-    records = typed_records(scanned, schema.BADGES)
-    survivors = keys.keep_first_by_key(records, ["site", "Id"])
-    return survivors.select("site", *schema.BADGES.names)
+    return _survivors(typed_records(scanned, schema.BADGES)).select("site", *schema.BADGES.names)
 
 
 def load_votes(scanned: DataFrame) -> Loaded:
@@ -128,9 +135,21 @@ def load_votes(scanned: DataFrame) -> Loaded:
 # ---------------------------------------------------------------- badges
 
 
-def badge_name_key(name: Column) -> Column:
-    """Badge names compare ignoring case and accents, canonical spellings equal."""
-    return F.collate(name, "UNICODE_CI_AI")
+def fold_badge_name(name: str) -> str:
+    """What badge names compare by: without case and accents, all other characters count."""
+    letters = unicodedata.normalize("NFD", name)
+    return unicodedata.normalize("NFC", "".join(c for c in letters if not unicodedata.combining(c)).casefold())
+
+
+def _badge_names(staged: DataFrame) -> DataFrame:
+    """Every spelling of a badge name per site and flag, with its first award and what it compares by."""
+
+    @F.pandas_udf("string")
+    def folded(names: pd.Series) -> pd.Series:
+        return names.map(fold_badge_name)
+
+    spellings = staged.groupBy("site", "Name", values.parse_flag(F.col("TagBased")).alias("TagBased")).agg(F.min("Id").alias("first_award"))
+    return spellings.withColumn("name_key", folded("Name"))
 
 
 def badge_types(staged: DataFrame) -> DataFrame:
@@ -139,14 +158,8 @@ def badge_types(staged: DataFrame) -> DataFrame:
     Description keeps the spelling of the group's lowest award Id.  Returns
     site, Id, Description, TagBased and the comparison key ``name_key``.
     """
-    grouped = (
-        staged.select(
-            "site", "Id", "Name",
-            badge_name_key(F.col("Name")).alias("name_key"),
-            values.parse_flag(F.col("TagBased")).alias("TagBased"),
-        )
-        .groupBy("site", "name_key", "TagBased")
-        .agg(F.min_by("Name", "Id").alias("Description"), F.min("Id").alias("first_award"))
+    grouped = _badge_names(staged).groupBy("site", "name_key", "TagBased").agg(
+        F.min_by("Name", "first_award").alias("Description"), F.min("first_award").alias("first_award")
     )
     numbered = keys.number_rows(grouped, ["site"], [F.col("first_award").asc()], "Id")
     return numbered.select(
@@ -160,23 +173,19 @@ def normalize_badges(staged: DataFrame, types: DataFrame, match: str = "name_and
     ``match="name_and_flag"`` joins on both parts of the type key, one type
     per award.  ``match="name"`` joins on the name alone, as a literal reading
     of the original load does, which doubles awards whose name has both flags.
+
+    Types are found for each spelling first, so awards join on plain text.
     """
+    on = {"name_and_flag": ["site", "name_key", "TagBased"], "name": ["site", "name_key"]}[match]
+    names = _badge_names(staged).select("site", "Name", "TagBased", "name_key")
+    spelled = names.join(types.select(*on, F.col("Id").alias("BadgeTypeId")), on).select(
+        "site", "Name", F.col("TagBased").alias("flag"), "BadgeTypeId"
+    )
     awards = staged.select(
-        "site", "Id", "UserId",
-        badge_name_key(F.col("Name")).alias("name_key"),
-        values.parse_flag(F.col("TagBased")).alias("flag"),
+        "site", "Id", "UserId", "Name", values.parse_flag(F.col("TagBased")).alias("flag"),
         values.parse_dump_timestamp(F.col("Date")).alias("CreationDate"),
     )
-    t = types.select(
-        F.col("site").alias("t_site"), F.col("Id").alias("BadgeTypeId"),
-        F.col("name_key").alias("t_key"), F.col("TagBased").alias("t_flag"),
-    )
-    cond = [awards["site"] == t["t_site"], awards["name_key"] == t["t_key"]]
-    if match == "name_and_flag":
-        cond.append(awards["flag"] == t["t_flag"])
-    elif match != "name":
-        raise ValueError(match)
-    return awards.join(t, cond, "inner").select(
+    return awards.join(spelled, ["site", "Name", "flag"]).select(
         "site", "Id", "BadgeTypeId", "UserId", "CreationDate"
     )
 

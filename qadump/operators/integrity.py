@@ -80,14 +80,6 @@ def pruned_rows(deleted: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-def _violations(child: DataFrame, column: str, parent: DataFrame, name: str) -> DataFrame:
-    candidates = child.where(F.col(column).isNotNull())
-    return _matches(candidates, column, parent, "left_anti").select(
-        "site", F.lit(name).alias("constraint_name"), F.col("Id").cast("bigint").alias("Id"),
-        F.col(column).cast("bigint").alias("value"),
-    )
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -95,20 +87,33 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _without_parent(keys: list[tuple[str, DataFrame, str]], parent: DataFrame) -> DataFrame:
+    """Rows of (table name, rows, key column) whose non-NULL key is no Id of parent."""
+    values = _union([
+        rows.where(F.col(column).isNotNull()).select(
+            "site", F.lit(f"{name}.{column}").alias("constraint_name"), F.col("Id").cast("bigint").alias("Id"),
+            F.col(column).cast("bigint").alias("value"),
+        )
+        for name, rows, column in keys
+    ])
+    return _matches(values, "value", parent, "left_anti")
+
+
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every child row whose non-NULL key names no parent row on its site."""
+    """Every child row whose non-NULL key names no parent row on its site.
+
+    The keys of all children of a parent are checked in one anti join.
+    """
+    parents = dict.fromkeys(parent for _, _, parent in schema.FOREIGN_KEYS)
     return _union([
-        _violations(tables[child], column, tables[parent], f"{child}.{column}")
-        for child, column, parent in schema.FOREIGN_KEYS
+        _without_parent([(child, tables[child], column) for child, column, named in schema.FOREIGN_KEYS if named == parent], tables[parent])
+        for parent in parents
     ])
 
 
 def check_self_references(posts: DataFrame) -> DataFrame:
     """Posts whose AcceptedAnswerId or ParentId names no post of the site."""
-    return _union([
-        _violations(posts, column, posts, f"{table}.{column}")
-        for table, column in schema.SELF_REFERENCES
-    ])
+    return _without_parent([(table, posts, column) for table, column in schema.SELF_REFERENCES], posts)
 
 
 def check_lookup_codes(tables: dict[str, DataFrame], lookup: DataFrame) -> DataFrame:

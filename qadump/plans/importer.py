@@ -10,6 +10,7 @@ A site is marked loaded only after all of its writes succeeded.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,26 +38,9 @@ class ImportResult:
     summary: DataFrame
 
 
-def clean_tables(landing: Landing, history_rule: str = "user") -> tuple[dict[str, DataFrame], dict]:
-    """The seven cleaned tables (lazy) and the rows each prune deletes."""
-    comments, comments_gone = landing.pruned_comments()
-    history, history_gone = landing.pruned_post_history(history_rule)
-    votes, votes_gone = landing.pruned_votes()
-    tables = {
-        "Users": landing.users().rows,
-        "BadgeTypes": landing.badge_types().select("site", "Id", "Description", "TagBased"),
-        "Badges": landing.badges(),
-        "Posts": landing.posts().rows,
-        "Comments": comments,
-        "PostHistory": history,
-        "Votes": votes,
-    }
-    deleted = {
-        "Comments": (comments_gone, "UserId"),
-        "PostHistory": (history_gone, "UserId"),
-        "Votes": (votes_gone, "PostId"),
-    }
-    return tables, deleted
+def clean_tables(landing: Landing, history_rule: str = "user") -> dict[str, DataFrame]:
+    """The seven cleaned tables (lazy)."""
+    return {table: landing.clean(table, history_rule) for table in schema.PUBLISHED}
 
 
 def _per_site_counts(df: DataFrame, name: str) -> DataFrame:
@@ -119,30 +103,34 @@ LOG_SCHEMA = "site string, started_at timestamp_ntz, finished_at timestamp_ntz,
 def import_sites(spark: SparkSession, root: str, database: str = "sample_rep",
                  warehouse: str | None = None, lookup: DataFrame | None = None,
                  sites: list[str] | None = None, on_violation: str = "report",
-                 history_rule: str = "user", refresh_stats: bool = True) -> ImportResult:
+                 history_rule: str = "user", refresh_stats: bool = True,
+                 read_lines: Callable[[schema.DumpSpec], DataFrame] | None = None) -> ImportResult:
     """Import every site (or the named ``sites``) of a landing folder.
 
+    ``read_lines`` gives the lines of each dump kind where they do not come
+    from the folder's tables.
+
     ``lookup`` is the (kind, code) table of valid type codes; without it the
     three code checks are reported as skipped.  ``on_violation="raise"``
     fails before anything is published when a check finds violations.
     """
     started = dt.datetime.now()
-    landing = Landing.open(spark, root, "import", sites)
+    landing = Landing.of(spark, read_lines, "import", sites) if read_lines else Landing.open(spark, root, "import", sites)
     run = landing.run_dir
     warehouse = (warehouse or f"{run}/warehouse").rstrip("/")
     site_list = landing.sites_with_lines()
     site_names = sorted(r["site"] for r in site_list.collect())
     site_list = spark.createDataFrame([(s,) for s in site_names], "site string")
 
-    tables, deleted = clean_tables(landing, history_rule)
+    tables = clean_tables(landing, history_rule)
     # Tables built by joins are staged once, as checks, publishing and counts
     # all read them; the others only filter loads that are staged already.
     clean = {
         name: df if name in READ_FROM_LOADS else workspace.stage(df, f"{run}/clean/{name}", ["site"])
         for name, df in tables.items()
     }
-    rejects = workspace.stage(landing.rejects(), f"{run}/rejects")
-    pruned = workspace.stage(integrity.pruned_rows(deleted), f"{run}/pruned")
+    rejects = landing.write_rejects()
+    pruned = workspace.stage(integrity.pruned_rows(landing.deleted(history_rule)), f"{run}/pruned")
 
     if lookup is None:
         lookup = spark.createDataFrame([], "kind string, code smallint, name string")

@@ -9,6 +9,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from qadump import schema, workspace
 from qadump.functions import values
-from qadump.operators import conform, contributions, discovery, entities, integrity, keys, reports, stats
+from qadump.operators import changes, conform, contributions, discovery, entities, experts, integrity, keys, reports, stats, versions
 from qadump.plans import importer, sinks
 from qadump.plans.loads import Landing
 from qadump.sources import catalog, dumps
@@ -165,30 +166,41 @@ def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ entity loads
 
 
+def _load(landing: Landing, spec: schema.DumpSpec, columns: list[str]) -> DataFrame:
+    """A dump file's typed rows; its rejected lines go to the run's rejects table."""
+    loads = {
+        "Users": landing.users, "Posts": landing.posts, "Comments": landing.comments,
+        "PostHistory": landing.post_history, "Votes": landing.votes,
+    }
+    rows = loads[spec.entity]().rows.select(*columns)
+    landing.write_rejects(spec)
+    return rows
+
+
 def load_users(spark: SparkSession, root: str) -> DataFrame:
     """The typed Users table."""
-    return _landing(spark, root, "users").users().rows.select(*USERS_COLUMNS)
+    return _load(_landing(spark, root, "users"), schema.USERS, USERS_COLUMNS)
 
 
 def load_posts(spark: SparkSession, root: str) -> DataFrame:
     """The typed Posts table, written partitioned by site."""
     landing = _landing(spark, root, "posts")
-    return _publish(landing, "Posts", landing.posts().rows, POSTS_COLUMNS)
+    return _publish(landing, "Posts", _load(landing, schema.POSTS, POSTS_COLUMNS), POSTS_COLUMNS)
 
 
 def load_comments(spark: SparkSession, root: str) -> DataFrame:
     """The typed Comments table before orphan pruning."""
-    return _landing(spark, root, "comments").comments().rows.select(*COMMENTS_COLUMNS)
+    return _load(_landing(spark, root, "comments"), schema.COMMENTS, COMMENTS_COLUMNS)
 
 
 def load_post_history(spark: SparkSession, root: str) -> DataFrame:
     """The typed PostHistory table before orphan pruning."""
-    return _landing(spark, root, "history").post_history().rows.select(*HISTORY_COLUMNS)
+    return _load(_landing(spark, root, "history"), schema.POST_HISTORY, HISTORY_COLUMNS)
 
 
 def load_votes(spark: SparkSession, root: str) -> DataFrame:
     """The typed Votes table, user and date converted strictly."""
-    return _landing(spark, root, "votes").votes().rows.select(*VOTES_COLUMNS)
+    return _load(_landing(spark, root, "votes"), schema.VOTES, VOTES_COLUMNS)
 
 
 def stage_badges(spark: SparkSession, root: str) -> DataFrame:
@@ -290,9 +302,7 @@ def prune_votes(spark: SparkSession, root: str) -> DataFrame:
 
 def pruned_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every row the three orphan prunes delete, with the failing value."""
-    landing = _landing(spark, root, "pruned")
-    _, deleted = importer.clean_tables(landing)
-    return integrity.pruned_rows(deleted)
+    return integrity.pruned_rows(_landing(spark, root, "pruned").deleted())
 
 
 def _lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -301,8 +311,7 @@ def _lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the ten cross-table keys of the tables an import publishes."""
-    tables, _ = importer.clean_tables(_landing(spark, root, "fk"))
-    return integrity.check_foreign_keys(tables)
+    return integrity.check_foreign_keys(importer.clean_tables(_landing(spark, root, "fk")))
 
 
 def check_self_references(spark: SparkSession, root: str) -> DataFrame:
@@ -324,7 +333,7 @@ def check_lookup_codes(spark: SparkSession, root: str) -> DataFrame:
 def integrity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per site, every check's outcome: passed, failed or skipped."""
     landing = _landing(spark, root, "summary")
-    tables, _ = importer.clean_tables(landing)
+    tables = importer.clean_tables(landing)
     lookup = _lookup(spark, root)
     violations = (
         integrity.check_foreign_keys(tables)
@@ -336,8 +345,7 @@ def integrity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def load_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined dump lines with the reason, written as the rejects table."""
-    landing = _landing(spark, root, "rejects")
-    return workspace.stage(landing.rejects(), f"{landing.run_dir}/rejects")
+    return _landing(spark, root, "rejects").write_rejects()
 
 
 # ------------------------------------------------------------ import
@@ -353,6 +361,23 @@ def import_sites(spark: SparkSession, root: str) -> DataFrame:
     return _import(spark, root).counts.select(*importer.COUNT_COLUMNS)
 
 
+def import_dump_files(spark: SparkSession, files: str, lookup: DataFrame | None = None) -> DataFrame:
+    """Import every site from XML files, ``<files>/<site>/Posts.xml`` and so on, whole or in parts.
+
+    ``lookup`` is the table of valid type codes.
+    """
+    run = workspace.new_run_dir(spark, "files")
+    read: dict[str, DataFrame] = {}
+
+    def lines(spec: schema.DumpSpec) -> DataFrame:
+        if spec.table not in read:
+            read[spec.table] = dumps.read_dump_files(spark, files, spec, run)
+        return read[spec.table]
+
+    database = f"qadump_{uuid.uuid4().hex[:12]}"
+    return importer.import_sites(spark, files, database, lookup=lookup, read_lines=lines).counts.select(*importer.COUNT_COLUMNS)
+
+
 def import_pending_sites(spark: SparkSession, root: str, database: str | None = None,
                          warehouse: str | None = None) -> DataFrame:
     """Import only the sites without a successful load run.
@@ -367,6 +392,33 @@ def import_pending_sites(spark: SparkSession, root: str, database: str | None =
     )
 
 
+def changes_since_load(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of all published rows that were added, removed or changed since each site's last successful load.
+
+    The added and changed rows themselves are written in full per table.
+    Sites without lines that landed since then cannot differ and are skipped.
+    """
+    loaded = dumps.read_table(spark, root, "load_log").where("status = 'ok'").groupBy("site").agg(F.max("started_at").alias("cut_off"))
+    loaded = workspace.stage(loaded, f"{workspace.new_run_dir(spark, 'cut-offs')}/sites")
+
+    def lines(spec: schema.DumpSpec) -> DataFrame:
+        return dumps.read_dump_lines(spark, root, spec).join(loaded, "site", "left")
+
+    late = F.col("cut_off").isNull() | (F.col("landed_at") > F.col("cut_off"))
+    late_lines = functools.reduce(DataFrame.unionByName, [lines(spec).where(late).select("site") for spec in schema.DUMPS])
+    stale = workspace.stage(late_lines.distinct(), f"{workspace.new_run_dir(spark, 'stale')}/sites")
+
+    old = Landing.of(spark, lambda spec: lines(spec).where("landed_at <= cut_off").join(stale, "site", "left_semi").select(*dumps.LINE_COLUMNS), "before")
+    new = Landing.of(spark, lambda spec: lines(spec).join(stale, "site", "left_semi").select(*dumps.LINE_COLUMNS), "after")
+    parts = []
+    for table in schema.PUBLISHED:
+        after = new.clean(table)
+        found = workspace.stage(changes.changed_keys(old.clean(table), after), f"{new.run_dir}/changed-keys/{table}")
+        workspace.stage(changes.changed_rows(found, after), f"{new.run_dir}/changed-rows/{table}", ["site"])
+        parts.append(found.select("site", F.lit(table).alias("table_name"), F.col("Id").cast("long").alias("Id"), "change"))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def _published_tables(spark: SparkSession, result: importer.ImportResult) -> dict[str, DataFrame]:
     return {
         name: spark.table(result.tables[name]).select(*TABLE_COLUMNS[name]) for name in schema.PUBLISHED
@@ -381,8 +433,7 @@ def table_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def table_stats_approx(spark: SparkSession, root: str) -> DataFrame:
     """Row counts with estimated key cardinalities of the published tables."""
-    tables, _ = importer.clean_tables(_landing(spark, root, "stats-approx"))
-    return stats.table_stats(tables, exact=False, rsd=0.01)
+    return stats.table_stats(importer.clean_tables(_landing(spark, root, "stats-approx")), exact=False)
 
 
 def scan_table_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -429,7 +480,7 @@ def replace_site(spark: SparkSession, root: str) -> DataFrame:
     sinks.ensure_database(spark, database, location)
     users = landing.users().rows.select(*USERS_COLUMNS)
     all_sites = [r["site"] for r in users.select("site").distinct().collect()]
-    line_sites = sorted(r["site"] for r in landing.sites_with_lines().collect())
+    line_sites = sorted(r["site"] for r in landing.lines(schema.USERS).select("site").distinct().collect())
     sinks.replace_sites(users, database, "Users", all_sites, f"{location}/Users")
 
     lines = dumps.read_dump_lines(spark, root, schema.USERS).where(F.col("site") == "kestrel")
@@ -466,8 +517,7 @@ def size_rollup(spark: SparkSession, root: str) -> DataFrame:
 def site_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     """Questions, answers, comments and votes created per site and month."""
     landing = _landing(spark, root, "activity")
-    tables, _ = importer.clean_tables(landing)
-    return reports.site_monthly_activity(tables["Posts"], tables["Comments"], tables["Votes"])
+    return reports.site_monthly_activity(landing.clean("Posts"), landing.clean("Comments"), landing.clean("Votes"))
 
 
 def vote_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -524,6 +574,16 @@ def audit_post_counts(spark: SparkSession, root: str) -> DataFrame:
     return contributions.audit_post_counts(landing.posts().rows, kept, deleted)
 
 
+def expert_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Members ranked by whom they help."""
+    return experts.expert_rank(_landing(spark, root, "experts").posts().rows)
+
+
+def post_text_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each post's text with its period."""
+    return versions.post_text_versions(_landing(spark, root, "text-versions").clean("PostHistory"))
+
+
 # ------------------------------------------------------------ discovery
 
 

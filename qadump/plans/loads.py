@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qadump import schema, workspace
+from qadump.functions import values
 from qadump.operators import entities, integrity
 from qadump.schema import DumpSpec
 from qadump.sources import dumps
@@ -15,10 +17,14 @@ from qadump.sources import dumps
 
 @dataclass
 class Landing:
-    """Parsed dump lines of one landing folder, staged once per dump kind."""
+    """Parsed dump lines, staged once per dump kind.
+
+    ``read_lines`` gives the lines of a dump kind: site, line_no, line and,
+    where known, landed_at.
+    """
 
     spark: SparkSession
-    root: str
+    read_lines: Callable[[DumpSpec], DataFrame]
     run_dir: str
     sites: list[str] | None = None
     _parsed: dict[str, DataFrame] = field(default_factory=dict)
@@ -26,32 +32,37 @@ class Landing:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, name: str, sites: list[str] | None = None) -> "Landing":
-        return cls(spark, root, workspace.new_run_dir(spark, name), sites)
+        """The lines of a landing folder's tables."""
+        return cls.of(spark, lambda spec: dumps.read_dump_lines(spark, root, spec), name, sites)
+
+    @classmethod
+    def of(cls, spark: SparkSession, read_lines: Callable[[DumpSpec], DataFrame], name: str, sites: list[str] | None = None) -> "Landing":
+        return cls(spark, read_lines, workspace.new_run_dir(spark, name), sites)
 
     def lines(self, spec: DumpSpec) -> DataFrame:
-        df = dumps.read_dump_lines(self.spark, self.root, spec)
+        df = self.read_lines(spec)
         if self.sites is not None:
             df = df.where(F.col("site").isin(self.sites))
         return df
 
     def parsed(self, spec: DumpSpec) -> DataFrame:
-        """kind, fields as text and, for malformed lines only, the line."""
+        """kind, fields as text and, for lines that may be rejected only, the line."""
         if spec.table not in self._parsed:
             p = dumps.parse_dump_lines(self.lines(spec).select("site", "line_no", "line"), spec)
             p = p.select(
                 "site", "line_no", "kind",
-                F.when(F.col("kind") == "malformed", F.col("line")).alias("line"),
+                F.when((F.col("kind") == "malformed") | _may_be_rejected(spec), F.col("line")).alias("line"),
                 *spec.names,
             )
             self._parsed[spec.table] = workspace.stage(p, f"{self.run_dir}/parsed/{spec.table}")
         return self._parsed[spec.table]
 
     def records(self, spec: DumpSpec) -> DataFrame:
-        return self.parsed(spec).where(F.col("kind") == "record").select("site", "line_no", *spec.names)
+        return self.parsed(spec).where(F.col("kind") == "record").select("site", "line_no", "line", *spec.names)
 
     def malformed(self, spec: DumpSpec) -> DataFrame:
         return self.parsed(spec).where(F.col("kind") == "malformed").select(
-            F.lit(spec.source).alias("source"), "site", "line_no", "line"
+            F.lit(spec.source).alias("source"), "site", "line_no", "line", F.lit("malformed").alias("reason")
         )
 
     # -- entity loads -------------------------------------------------------
@@ -92,7 +103,7 @@ class Landing:
             self._loads[key] = built
         return self._loads[key]
 
-    # -- pruned tables ------------------------------------------------------
+    # -- cleaned tables -----------------------------------------------------
 
     def pruned_comments(self):
         return integrity.prune_comments(self.comments().rows, self.users().rows)
@@ -103,27 +114,58 @@ class Landing:
     def pruned_votes(self):
         return integrity.prune_votes(self.votes().rows, self.posts().rows)
 
+    def clean(self, table: str, history_rule: str = "user") -> DataFrame:
+        """One of the seven tables as an import publishes it; parses only the dumps that it needs."""
+        return {
+            "Users": lambda: self.users().rows,
+            "BadgeTypes": lambda: self.badge_types().select("site", "Id", "Description", "TagBased"),
+            "Badges": self.badges,
+            "Posts": lambda: self.posts().rows,
+            "Comments": lambda: self.pruned_comments()[0],
+            "PostHistory": lambda: self.pruned_post_history(history_rule)[0],
+            "Votes": lambda: self.pruned_votes()[0],
+        }[table]()
+
+    def deleted(self, history_rule: str = "user") -> dict[str, tuple[DataFrame, str]]:
+        """The rows that each prune deletes, and the column that failed."""
+        return {
+            "Comments": (self.pruned_comments()[1], "UserId"),
+            "PostHistory": (self.pruned_post_history(history_rule)[1], "UserId"),
+            "Votes": (self.pruned_votes()[1], "PostId"),
+        }
+
     def sites_with_lines(self) -> DataFrame:
         return dumps.sites_with_lines([self.lines(s) for s in schema.DUMPS])
 
-    def rejects(self) -> DataFrame:
-        """Malformed lines and rejected survivors of all six files, with reasons."""
-        parts = []
-        for spec in schema.DUMPS:
-            parts.append(self.malformed(spec).withColumn("reason", F.lit("malformed")))
+    # -- rejects ------------------------------------------------------------
+
+    def rejects(self, *specs: DumpSpec) -> DataFrame:
+        """Malformed lines and rejected survivors of these dump files (default: all), with reasons."""
         loads = {
-            schema.USERS: self.users(), schema.POSTS: self.posts(), schema.COMMENTS: self.comments(),
-            schema.POST_HISTORY: self.post_history(), schema.VOTES: self.votes(),
+            schema.USERS: self.users, schema.POSTS: self.posts, schema.COMMENTS: self.comments,
+            schema.POST_HISTORY: self.post_history, schema.VOTES: self.votes,
         }
-        for spec, loaded in loads.items():
-            rej = loaded.rejected.select("site", "line_no", "reason")
-            original = self.lines(spec).select("site", "line_no", "line")
-            parts.append(
-                rej.join(original, ["site", "line_no"], "inner").select(
-                    F.lit(spec.source).alias("source"), "site", "line_no", "line", "reason"
-                )
-            )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        out = None
+        for spec in specs or schema.DUMPS:
+            part = self.malformed(spec)
+            if spec in loads:
+                part = part.unionByName(loads[spec]().rejected)
+            out = part if out is None else out.unionByName(part)
         return out
+
+    def write_rejects(self, *specs: DumpSpec) -> DataFrame:
+        """The rejects table of this run, written and read back."""
+        return workspace.stage(self.rejects(*specs), f"{self.run_dir}/rejects")
+
+
+def _may_be_rejected(spec: DumpSpec) -> Column:
+    """Records whose Id is missing or that lack a value without which they cannot be stored."""
+    _, low, high = schema.INT_KINDS[spec.field("Id").kind]
+    doubts = F.coalesce(values.integer_or_null(F.col("Id"), low, high), F.lit(0)) == 0
+    times = [f.name for f in spec.fields if f.kind == "ts" and not f.nullable]
+    if spec is schema.VOTES:
+        times = ["CreationDate"]
+        doubts |= ~values.parse_int_strict(F.col("UserId"))[1]
+    for name in times:
+        doubts |= values.parse_dump_timestamp(F.col(name)).isNull()
+    return doubts

@@ -76,10 +76,6 @@ def replace_sites(df: DataFrame, database: str, table: str, sites: list[str], lo
     return full
 
 
-def read_published(spark: SparkSession, full_name: str, columns: list[str]) -> DataFrame:
-    return spark.table(full_name).select(*columns)
-
-
 def define_views(spark: SparkSession, database: str) -> None:
     """The Questions and Answers views over Posts."""
     db = _quote(database)
@@ -88,13 +84,16 @@ def define_views(spark: SparkSession, database: str) -> None:
 
 
 def site_views(spark: SparkSession, database: str, tables: list[str], sites: list[str]) -> list[tuple[str, str, str]]:
-    """Register ``<site>_<Table>`` temporary views; returns (site, table, view)."""
+    """Register ``<site>_<Table>`` temporary views; returns (site, table, view).
+
+    A site key may hold characters that a view name needs quotes for.
+    """
     out = []
     db = _quote(database)
     for s in sites:
         for t in tables:
             name = f"{s}_{t}"
-            spark.table(f"{db}.{_quote(t)}").where(F.col("site") == s).createOrReplaceTempView(name)
+            spark.table(f"{db}.{_quote(t)}").where(F.col("site") == s).createOrReplaceTempView(_quote(name))
             out.append((s, t, name))
     return out
 

@@ -8,11 +8,12 @@ can be read into the same shape with :func:`read_dump_files`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qadump.functions import xmlrows
 from qadump.schema import DumpSpec
+from qadump.workspace import stage
 
 LINE_COLUMNS = ["site", "line_no", "line", "landed_at"]
 
@@ -39,32 +40,37 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_dump_files(spark: SparkSession, root: str, spec: DumpSpec) -> DataFrame:
-    """Read ``<root>/<site>/<File>.xml`` text files as dump lines.
+def read_dump_files(spark: SparkSession, root: str, spec: DumpSpec, run_dir: str) -> DataFrame:
+    """Lines of the XML files ``<root>/<site>/<File>.xml``, in the shape of a landed table.
 
-    Lines keep file order through ``line_no``: the byte offset of the file
-    split times 2^24 plus the line's position inside the split, so a large
-    file splits into many tasks and still orders exactly.
+    A file may also be a folder of that name with parts, cut between lines,
+    whose names sort in line order.  ``line_no`` grows with the position in the
+    whole file: bytes of earlier parts, plus the offset of the split, plus the
+    row in the split.  A line takes a byte at least, so this never repeats, and
+    large files are read by many tasks.  ``run_dir`` holds the list of parts.
     """
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .text(f"{root.rstrip('/')}/*/{spec.source}")
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            F.monotonically_increasing_id().alias("seq"),
-        )
+    path = F.col("_metadata.file_path")
+    name = r"([^/]+)/" + spec.source.replace(".", r"\.") + r"(?:/[^/]+)?\z"
+    site = F.regexp_replace(F.url_decode(F.replace(F.regexp_extract(path, name, 1), F.lit("+"), F.lit("%2B"))), "^site=", "")
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).where(path.rlike(name))
+    earlier = Window.partitionBy("site").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    parts = files.select(path.alias("path"), F.col("_metadata.file_size").alias("bytes"), site.alias("site")).select(
+        "path", "site", F.coalesce(F.sum(F.col("bytes") + 1).over(earlier), F.lit(0)).alias("start")
     )
-    site = F.element_at(F.split(F.col("path"), "/"), -2)
-    row_in_split = F.col("seq").bitwiseAND(F.lit((1 << 33) - 1))
-    line_no = F.col("block") * F.lit(1 << 24) + row_in_split + 1
-    return raw.select(
-        F.regexp_replace(site, "^site=", "").alias("site"),
-        line_no.alias("line_no"),
-        "line",
-        "landed_at",
+    parts = stage(parts, f"{run_dir}/parts/{spec.table}")
+
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root).where(path.rlike(name)).select(
+        path.alias("path"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"), F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    )
+    # Rows are numbered through all splits that a task reads, so each split's first row is taken off.
+    lines = stage(lines, f"{run_dir}/lines/{spec.table}")
+    splits = lines.groupBy("path", "block").agg(F.min("row").alias("first")).join(parts, "path").select(
+        "path", "block", "site", (F.col("start") + F.col("block") + F.when(F.col("block") > 0, 1).otherwise(0) - F.col("first")).alias("offset")
+    )
+    return lines.join(stage(splits, f"{run_dir}/splits/{spec.table}"), ["path", "block"]).select(
+        "site", (F.col("offset") + F.col("row")).alias("line_no"), "line", "landed_at"
     )
 
 
@@ -117,7 +123,3 @@ def sites_with_lines(line_tables: list[DataFrame]) -> DataFrame:
         s = t.select("site").distinct()
         out = s if out is None else out.unionByName(s)
     return out.distinct()
-
-
-def field_text(name: str) -> Column:
-    return F.col(name)
