@@ -39,7 +39,12 @@ class Loaded:
 
     @property
     def rows(self) -> DataFrame:
-        return self.flagged.where(F.col("_reason").isNull()).select(*self.columns)
+        return self.traced.drop("line_no")
+
+    @property
+    def traced(self) -> DataFrame:
+        """The rows with the line_no they come from."""
+        return self.flagged.where(F.col("_reason").isNull()).select(*self.columns, "line_no")
 
     @property
     def rejected(self) -> DataFrame:
@@ -112,8 +117,8 @@ def load_post_history(scanned: DataFrame) -> Loaded:
 
 
 def stage_badges(scanned: DataFrame) -> DataFrame:
-    """Badge awards with typed ids; Name, Date and TagBased stay (cut) text."""
-    return _survivors(typed_records(scanned, schema.BADGES)).select("site", *schema.BADGES.names)
+    """Badge awards with typed ids; Name, Date and TagBased stay (cut) text.  Keeps line_no."""
+    return _survivors(typed_records(scanned, schema.BADGES)).select("site", *schema.BADGES.names, "line_no")
 
 
 def load_votes(scanned: DataFrame) -> Loaded:
@@ -148,7 +153,9 @@ def _badge_names(staged: DataFrame) -> DataFrame:
     def folded(names: pd.Series) -> pd.Series:
         return names.map(fold_badge_name)
 
-    spellings = staged.groupBy("site", "Name", values.parse_flag(F.col("TagBased")).alias("TagBased")).agg(F.min("Id").alias("first_award"))
+    spellings = staged.groupBy("site", "Name", values.parse_flag(F.col("TagBased")).alias("TagBased")).agg(
+        F.min("Id").alias("first_award"), F.min_by("line_no", "Id").alias("line_no")
+    )
     return spellings.withColumn("name_key", folded("Name"))
 
 
@@ -156,14 +163,16 @@ def badge_types(staged: DataFrame) -> DataFrame:
     """Distinct (name, flag) pairs per site, numbered by their first award.
 
     Description keeps the spelling of the group's lowest award Id.  Returns
-    site, Id, Description, TagBased and the comparison key ``name_key``.
+    site, Id, Description, TagBased, the comparison key ``name_key`` and the
+    ``line_no`` of the award whose spelling the type bears.
     """
     grouped = _badge_names(staged).groupBy("site", "name_key", "TagBased").agg(
-        F.min_by("Name", "first_award").alias("Description"), F.min("first_award").alias("first_award")
+        F.min_by("Name", "first_award").alias("Description"), F.min_by("line_no", "first_award").alias("line_no"),
+        F.min("first_award").alias("first_award"),
     )
     numbered = keys.number_rows(grouped, ["site"], [F.col("first_award").asc()], "Id")
     return numbered.select(
-        "site", F.col("Id").cast("int").alias("Id"), "Description", "TagBased", "name_key"
+        "site", F.col("Id").cast("int").alias("Id"), "Description", "TagBased", "name_key", "line_no"
     )
 
 
@@ -183,10 +192,10 @@ def normalize_badges(staged: DataFrame, types: DataFrame, match: str = "name_and
     )
     awards = staged.select(
         "site", "Id", "UserId", "Name", values.parse_flag(F.col("TagBased")).alias("flag"),
-        values.parse_dump_timestamp(F.col("Date")).alias("CreationDate"),
+        values.parse_dump_timestamp(F.col("Date")).alias("CreationDate"), "line_no",
     )
     return awards.join(spelled, ["site", "Name", "flag"]).select(
-        "site", "Id", "BadgeTypeId", "UserId", "CreationDate"
+        "site", "Id", "BadgeTypeId", "UserId", "CreationDate", "line_no"
     )
 
 

@@ -10,6 +10,7 @@ A site is marked loaded only after all of its writes succeeded.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -39,7 +40,8 @@ class ImportResult:
 
 
 def clean_tables(landing: Landing, history_rule: str = "user") -> dict[str, DataFrame]:
-    """The seven cleaned tables (lazy)."""
+    """The seven cleaned tables (lazy), over loads that run side by side."""
+    workspace.together(landing.spark, landing.users, landing.posts, landing.comments, landing.post_history, landing.votes, landing.badge_types)
     return {table: landing.clean(table, history_rule) for table in schema.PUBLISHED}
 
 
@@ -125,10 +127,9 @@ def import_sites(spark: SparkSession, root: str, database: str = "sample_rep",
     tables = clean_tables(landing, history_rule)
     # Tables built by joins are staged once, as checks, publishing and counts
     # all read them; the others only filter loads that are staged already.
-    clean = {
-        name: df if name in READ_FROM_LOADS else workspace.stage(df, f"{run}/clean/{name}", ["site"])
-        for name, df in tables.items()
-    }
+    joined = [name for name in tables if name not in READ_FROM_LOADS]
+    staged = workspace.together(spark, *[functools.partial(workspace.stage, tables[name], f"{run}/clean/{name}", ["site"]) for name in joined])
+    clean = tables | dict(zip(joined, staged))
     rejects = landing.write_rejects()
     pruned = workspace.stage(integrity.pruned_rows(landing.deleted(history_rule)), f"{run}/pruned")
 
@@ -154,8 +155,7 @@ def import_sites(spark: SparkSession, root: str, database: str = "sample_rep",
     )
     published["_rejects"] = rej_full
     if refresh_stats:
-        for name in schema.PUBLISHED:
-            sinks.analyze(spark, published[name], stats.key_columns(name))
+        workspace.together(spark, *[functools.partial(sinks.analyze, spark, published[name], stats.key_columns(name)) for name in schema.PUBLISHED])
 
     finished = dt.datetime.now()
     log = spark.createDataFrame(

@@ -51,8 +51,7 @@ def _publish(landing: Landing, table: str, df: DataFrame, columns: list[str],
     database = database or f"qadump_{uuid.uuid4().hex[:12]}"
     location = f"{landing.run_dir}/warehouse/{database}.db"
     sinks.ensure_database(spark, database, location)
-    sites = [r["site"] for r in df.select("site").distinct().collect()]
-    full = sinks.replace_sites(df, database, table, sites, f"{location}/{table}")
+    full = sinks.replace_sites(df, database, table, [], f"{location}/{table}")  # a new table holds no old rows
     return spark.table(full).select(*columns)
 
 
@@ -205,7 +204,7 @@ def load_votes(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_badges(spark: SparkSession, root: str) -> DataFrame:
     """Badge awards with typed ids; name, date and flag kept as text."""
-    return _landing(spark, root, "badges").staged_badges()
+    return _landing(spark, root, "badges").staged_badges().drop("line_no")
 
 
 def badge_types(spark: SparkSession, root: str) -> DataFrame:
@@ -410,13 +409,14 @@ def changes_since_load(spark: SparkSession, root: str) -> DataFrame:
 
     old = Landing.of(spark, lambda spec: lines(spec).where("landed_at <= cut_off").join(stale, "site", "left_semi").select(*dumps.LINE_COLUMNS), "before")
     new = Landing.of(spark, lambda spec: lines(spec).join(stale, "site", "left_semi").select(*dumps.LINE_COLUMNS), "after")
-    parts = []
-    for table in schema.PUBLISHED:
-        after = new.clean(table)
-        found = workspace.stage(changes.changed_keys(old.clean(table), after), f"{new.run_dir}/changed-keys/{table}")
-        workspace.stage(changes.changed_rows(found, after), f"{new.run_dir}/changed-rows/{table}", ["site"])
-        parts.append(found.select("site", F.lit(table).alias("table_name"), F.col("Id").cast("long").alias("Id"), "change"))
-    return functools.reduce(DataFrame.unionByName, parts)
+    before, after = importer.clean_tables(old), importer.clean_tables(new)
+
+    def compare(table: str) -> DataFrame:
+        found = workspace.stage(changes.changed_keys(before[table], after[table]), f"{new.run_dir}/changed-keys/{table}")
+        workspace.stage(changes.changed_rows(found, after[table]), f"{new.run_dir}/changed-rows/{table}", ["site"])
+        return found.select("site", F.lit(table).alias("table_name"), F.col("Id").cast("long").alias("Id"), "change")
+
+    return functools.reduce(DataFrame.unionByName, workspace.together(spark, *[functools.partial(compare, table) for table in schema.PUBLISHED]))
 
 
 def _published_tables(spark: SparkSession, result: importer.ImportResult) -> dict[str, DataFrame]:

@@ -89,7 +89,7 @@ class Landing:
         return self._load("badge_types", lambda: entities.badge_types(self.staged_badges()))
 
     def badges(self, match: str = "name_and_flag") -> DataFrame:
-        return entities.normalize_badges(self.staged_badges(), self.badge_types(), match)
+        return entities.normalize_badges(self.staged_badges(), self.badge_types(), match).drop("line_no")
 
     def _load(self, key, build):
         """Build a load once per run; its outcome is staged as Parquet."""
@@ -116,14 +116,18 @@ class Landing:
 
     def clean(self, table: str, history_rule: str = "user") -> DataFrame:
         """One of the seven tables as an import publishes it; parses only the dumps that it needs."""
+        return self.traced(table, history_rule).drop("line_no")
+
+    def traced(self, table: str, history_rule: str = "user") -> DataFrame:
+        """A cleaned table with the line_no of the dump line that each row comes from."""
         return {
-            "Users": lambda: self.users().rows,
-            "BadgeTypes": lambda: self.badge_types().select("site", "Id", "Description", "TagBased"),
-            "Badges": self.badges,
-            "Posts": lambda: self.posts().rows,
-            "Comments": lambda: self.pruned_comments()[0],
-            "PostHistory": lambda: self.pruned_post_history(history_rule)[0],
-            "Votes": lambda: self.pruned_votes()[0],
+            "Users": lambda: self.users().traced,
+            "BadgeTypes": lambda: self.badge_types().select("site", "Id", "Description", "TagBased", "line_no"),
+            "Badges": lambda: entities.normalize_badges(self.staged_badges(), self.badge_types()),
+            "Posts": lambda: self.posts().traced,
+            "Comments": lambda: integrity.prune_comments(self.comments().traced, self.users().rows)[0],
+            "PostHistory": lambda: integrity.prune_post_history(self.post_history().traced, self.users().rows, history_rule)[0],
+            "Votes": lambda: integrity.prune_votes(self.votes().traced, self.posts().rows)[0],
         }[table]()
 
     def deleted(self, history_rule: str = "user") -> dict[str, tuple[DataFrame, str]]:

@@ -3,11 +3,13 @@
 Published tables are Parquet tables in a catalog database, partitioned by
 ``site``.  Writes replace only the sites they name: a dynamic partition
 overwrite for sites with rows, and a static ``INSERT OVERWRITE ... PARTITION``
-for named sites that now have none, so their old rows are cleared too.
+for named sites that had rows and now have none, so these are cleared too.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,7 @@ def replace_sites(df: DataFrame, database: str, table: str, sites: list[str], lo
     """
     spark = df.sparkSession
     full = ensure_table(spark, database, table, df, location)
+    stored = {unquote(r["partition"].removeprefix("site=")) for r in spark.sql(f"SHOW PARTITIONS {full}").collect()}
     target_cols = [f.name for f in spark.table(full).schema.fields]
     mode = spark.conf.get(OVERWRITE_MODE)
     spark.conf.set(OVERWRITE_MODE, "dynamic")
@@ -60,13 +63,13 @@ def replace_sites(df: DataFrame, database: str, table: str, sites: list[str], lo
         workspace.cluster_for_write(df.select(*target_cols), ["site"]).write.insertInto(full, overwrite=True)
     finally:
         spark.conf.set(OVERWRITE_MODE, mode)
-    with_rows = {r["site"] for r in df.select("site").distinct().collect()}
-    empty = [s for s in sites if s not in with_rows]
+    replaced = stored.intersection(sites)
+    empty = replaced - {r["site"] for r in df.select("site").distinct().collect()} if replaced else set()
     if empty:
         data_cols = [c for c in target_cols if c != "site"]
         view = f"_empty_{table}"
         df.select(*data_cols).limit(0).createOrReplaceTempView(view)
-        for s in empty:
+        for s in sorted(empty):
             lit = s.replace("'", "\\'")
             spark.sql(
                 f"INSERT OVERWRITE TABLE {full} PARTITION (site = '{lit}') "

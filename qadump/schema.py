@@ -149,6 +149,20 @@ BY_ENTITY = {d.entity: d for d in DUMPS}
 PUBLISHED = ("Users", "BadgeTypes", "Badges", "Posts", "Comments", "PostHistory", "Votes")
 VIEWS = ("Questions", "Answers")
 
+
+def published(table: str) -> T.StructType:
+    """Columns of a published table."""
+    text, number, time = T.StringType(), T.IntegerType(), T.TimestampNTZType()
+    if table == "BadgeTypes":
+        columns = {"Id": number, "Description": text, "TagBased": T.BooleanType()}
+    elif table == "Badges":
+        columns = {"Id": T.LongType(), "BadgeTypeId": number, "UserId": number, "CreationDate": time}
+    else:
+        columns = {f.name: INT_KINDS[f.kind][0] if f.is_int else time if f.kind == "ts" else text for f in BY_ENTITY[table].fields}
+        if table == "Votes":
+            columns |= {"UserId": number, "CreationDate": time}
+    return T.StructType([T.StructField(name, kind) for name, kind in {"site": text, **columns}.items()])
+
 # Cross-table foreign keys: (child table, child column, parent table).  Every
 # parent key is Id on the same site; NULL passes.
 FOREIGN_KEYS = (

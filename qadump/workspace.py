@@ -10,7 +10,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -55,3 +59,12 @@ def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
     parts = partition_by or []
     ordered = [f for f in df.schema.fields if f.name not in parts] + [df.schema[c] for c in parts]
     return df.sparkSession.read.schema(StructType(ordered)).parquet(path)
+
+
+Result = TypeVar("Result")
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at the same time, so that the tail of one leaves no executor idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
