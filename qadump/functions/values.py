@@ -12,6 +12,11 @@ TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-
 INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
+def parse_exact_timestamp(text: Column) -> Column:
+    """Zone-less timestamp with its fraction; NULL where parse_dump_timestamp is."""
+    return F.when(text.rlike(TIMESTAMP_SHAPE), text.try_cast("timestamp_ntz"))
+
+
 def parse_dump_timestamp(text: Column) -> Column:
     """Zone-less timestamp rounded to the whole second, halves up; else NULL.
 
@@ -44,9 +49,12 @@ def integer_or_null(text: Column, lo: int, hi: int) -> Column:
 
 
 def conform_integer(text: Column, field: Field) -> Column:
-    """Text to the field's integer type, clamped; absent gives default or NULL."""
+    """Text to the field's integer type, clamped; absent gives default or NULL.
+
+    A 64-bit field is not clamped: a larger number counts as absent.
+    """
     spark_type, lo, hi = INT_KINDS[field.kind]
-    value = integer_or_null(text, lo, hi)
+    value = F.when(text.rlike(INTEGER_SHAPE), text.try_cast("bigint")) if field.kind == "i64" else integer_or_null(text, lo, hi)
     if not field.nullable:
         value = F.coalesce(value, F.lit(field.default if field.default is not None else 0))
     return value.cast(spark_type)
@@ -85,7 +93,9 @@ def limit_chars(text: Column, limit: int) -> Column:
 def conform_text(text: Column, field: Field) -> Column:
     """Cut text to the field's limit; absent required text takes its default."""
     limit = field.char_limit
-    if limit is not None:
+    if field.kind == "whole":
+        value = text
+    elif limit is not None:
         value = limit_chars(text, limit)
     else:
         unit, n = {"tiny": ("bytes", 255), "text": ("bytes", 65535)}[field.kind]

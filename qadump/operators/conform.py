@@ -14,6 +14,8 @@ def conform_field(text: Column, field: Field) -> Column:
         return values.conform_integer(text, field)
     if field.kind == "ts":
         return values.parse_dump_timestamp(text)
+    if field.kind == "exact":
+        return values.parse_exact_timestamp(text)
     if field.is_text:
         return values.conform_text(text, field)
     if field.kind == "raw":  # converted later, so never cut

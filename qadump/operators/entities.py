@@ -8,6 +8,7 @@ order, then reject survivors whose required values cannot be stored.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
@@ -96,45 +97,48 @@ def _bad_date(*names: str) -> Column:
     return F.when(bad, F.lit("bad_date"))
 
 
-def load_users(scanned: DataFrame) -> Loaded:
-    records = typed_records(scanned, schema.USERS)
-    return _load(records, schema.USERS, _bad_date("CreationDate", "LastAccessDate"))
+def load_users(scanned: DataFrame, spec: DumpSpec = schema.USERS) -> Loaded:
+    records = typed_records(scanned, spec)
+    return _load(records, spec, _bad_date("CreationDate", "LastAccessDate"))
 
 
-def load_posts(scanned: DataFrame) -> Loaded:
-    records = typed_records(scanned, schema.POSTS)
-    return _load(records, schema.POSTS, _bad_date("CreationDate"))
+def load_posts(scanned: DataFrame, spec: DumpSpec = schema.POSTS) -> Loaded:
+    records = typed_records(scanned, spec)
+    return _load(records, spec, _bad_date("CreationDate"))
 
 
-def load_comments(scanned: DataFrame) -> Loaded:
-    records = typed_records(scanned, schema.COMMENTS, generate_ids=False)
-    return _load(records, schema.COMMENTS, _bad_date("CreationDate"))
+def load_comments(scanned: DataFrame, spec: DumpSpec = schema.COMMENTS) -> Loaded:
+    records = typed_records(scanned, spec, generate_ids=False)
+    return _load(records, spec, _bad_date("CreationDate"))
 
 
-def load_post_history(scanned: DataFrame) -> Loaded:
-    records = typed_records(scanned, schema.POST_HISTORY)
-    return _load(records, schema.POST_HISTORY, _bad_date("CreationDate"))
+def load_post_history(scanned: DataFrame, spec: DumpSpec = schema.POST_HISTORY) -> Loaded:
+    records = typed_records(scanned, spec)
+    return _load(records, spec, _bad_date("CreationDate"))
 
 
-def stage_badges(scanned: DataFrame) -> DataFrame:
+def stage_badges(scanned: DataFrame, spec: DumpSpec = schema.BADGES) -> DataFrame:
     """Badge awards with typed ids; Name, Date and TagBased stay (cut) text.  Keeps line_no."""
-    return _survivors(typed_records(scanned, schema.BADGES)).select("site", *schema.BADGES.names, "line_no")
+    return _survivors(typed_records(scanned, spec)).select("site", *spec.names, "line_no")
 
 
-def load_votes(scanned: DataFrame) -> Loaded:
+def load_votes(scanned: DataFrame, spec: DumpSpec = schema.VOTES) -> Loaded:
     """Votes with UserId and CreationDate converted strictly from staged text."""
-    staged = typed_records(scanned, schema.VOTES)
+    staged, time = typed_records(scanned, spec), values.parse_dump_timestamp
     user_id, ok = values.parse_int_strict(F.col("UserId"))
+    if spec.field("Id").kind == "i64":
+        user_id, time = F.when(F.col("UserId").rlike(values.INTEGER_SHAPE), F.col("UserId").try_cast("bigint")), values.parse_exact_timestamp
+        ok = F.coalesce(F.col("UserId").rlike(values.INTEGER_SHAPE), F.lit(True))
     records = staged.select(
         *[c for c in staged.columns if c not in ("UserId", "CreationDate")],
         user_id.alias("UserId"),
-        values.parse_dump_timestamp(F.col("CreationDate")).alias("CreationDate"),
+        time(F.col("CreationDate")).alias("CreationDate"),
         ok.alias("_user_ok"),
     )
     reason = F.when(F.col("CreationDate").isNull(), F.lit("bad_date")).when(
         ~F.col("_user_ok"), F.lit("bad_integer")
     )
-    return _load(records, schema.VOTES, reason, VOTES_COLUMNS)
+    return _load(records, spec, reason, VOTES_COLUMNS)
 
 
 # ---------------------------------------------------------------- badges
@@ -176,7 +180,8 @@ def badge_types(staged: DataFrame) -> DataFrame:
     )
 
 
-def normalize_badges(staged: DataFrame, types: DataFrame, match: str = "name_and_flag") -> DataFrame:
+def normalize_badges(staged: DataFrame, types: DataFrame, match: str = "name_and_flag",
+                     time: Callable[[Column], Column] = values.parse_dump_timestamp) -> DataFrame:
     """Badges: each award's name replaced by its type id, the date typed.
 
     ``match="name_and_flag"`` joins on both parts of the type key, one type
@@ -192,7 +197,7 @@ def normalize_badges(staged: DataFrame, types: DataFrame, match: str = "name_and
     )
     awards = staged.select(
         "site", "Id", "UserId", "Name", values.parse_flag(F.col("TagBased")).alias("flag"),
-        values.parse_dump_timestamp(F.col("Date")).alias("CreationDate"), "line_no",
+        time(F.col("Date")).alias("CreationDate"), "line_no",
     )
     return awards.join(spelled, ["site", "Name", "flag"]).select(
         "site", "Id", "BadgeTypeId", "UserId", "CreationDate", "line_no"

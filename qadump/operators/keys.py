@@ -57,7 +57,8 @@ def assign_missing_ids(records: DataFrame, id_col: str = "Id", site: str = "site
 
     Per site, m is the largest present id (0 when there is none, or when every
     present id is negative); the k-th id-less record in ``order`` gets m + k.
-    Returns every record with ``out`` filled in and ``id_generated`` set.
+    Returns every record with ``out`` filled in and ``id_generated`` set; a new
+    id beyond 64 bits is NULL.
     """
     missing = F.col(id_col).isNull() | (F.col(id_col) == 0)
     top = records.where(~missing).groupBy(site).agg(F.max(id_col).alias("_nr_m"))
@@ -65,8 +66,7 @@ def assign_missing_ids(records: DataFrame, id_col: str = "Id", site: str = "site
     numbered = number_rows(need, [site], [F.col(order).asc()], "_nr_k")
     numbered = numbered.join(top, site, "left").select(
         *[c for c in records.columns if c != out],
-        (F.greatest(F.coalesce(F.col("_nr_m").cast("bigint"), F.lit(0)), F.lit(0)) + F.col("_nr_k"))
-        .alias(out),
+        F.try_add(F.greatest(F.coalesce(F.col("_nr_m").cast("bigint"), F.lit(0)), F.lit(0)), F.col("_nr_k")).alias(out),
         F.lit(True).alias("id_generated"),
     )
     present = records.where(~missing).select(

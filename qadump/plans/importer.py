@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +65,8 @@ def import_counts(landing: Landing, written: dict[str, DataFrame], rejects: Data
     spark = landing.spark
     parts = []
     for spec in schema.DUMPS:
-        scanned = landing.records(spec)
-        kind = spec.field("Id").kind
-        _, lo, hi = schema.INT_KINDS[kind]
-        ids = scanned.select("site", "line_no", values.integer_or_null(F.col("Id"), lo, hi).alias("Id"))
+        scanned, id_field = landing.records(spec), replace(landing.typed(spec).field("Id"), nullable=True)
+        ids = scanned.select("site", "line_no", values.conform_integer(F.col("Id"), id_field).alias("Id"))
         rec = _per_site_counts(scanned, "records")
         dup = _duplicates(ids, spec.entity != "Comments")
         rej = _per_site_counts(
@@ -106,7 +104,8 @@ def import_sites(spark: SparkSession, root: str, database: str = "sample_rep",
                  warehouse: str | None = None, lookup: DataFrame | None = None,
                  sites: list[str] | None = None, on_violation: str = "report",
                  history_rule: str = "user", refresh_stats: bool = True,
-                 read_lines: Callable[[schema.DumpSpec], DataFrame] | None = None) -> ImportResult:
+                 read_lines: Callable[[schema.DumpSpec], DataFrame] | None = None,
+                 unaltered: bool = False) -> ImportResult:
     """Import every site (or the named ``sites``) of a landing folder.
 
     ``read_lines`` gives the lines of each dump kind where they do not come
@@ -118,6 +117,7 @@ def import_sites(spark: SparkSession, root: str, database: str = "sample_rep",
     """
     started = dt.datetime.now()
     landing = Landing.of(spark, read_lines, "import", sites) if read_lines else Landing.open(spark, root, "import", sites)
+    landing.unaltered = unaltered
     run = landing.run_dir
     warehouse = (warehouse or f"{run}/warehouse").rstrip("/")
     site_list = landing.sites_with_lines()

@@ -360,6 +360,11 @@ def import_sites(spark: SparkSession, root: str) -> DataFrame:
     return _import(spark, root).counts.select(*importer.COUNT_COLUMNS)
 
 
+def import_lossless(spark: SparkSession, root: str) -> DataFrame:
+    """Import every site with all values as they are in the dump; the Posts table."""
+    return spark.table(_import(spark, root, unaltered=True).tables["Posts"]).select(*POSTS_COLUMNS)
+
+
 def import_dump_files(spark: SparkSession, files: str, lookup: DataFrame | None = None) -> DataFrame:
     """Import every site from XML files, ``<files>/<site>/Posts.xml`` and so on, whole or in parts.
 
@@ -501,7 +506,7 @@ def publish_jdbc(spark: SparkSession, root: str) -> DataFrame:
     url = f"jdbc:derby:memory:qadump_{uuid.uuid4().hex[:12]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     sinks.publish_jdbc(q, url, "QUESTIONS", props)
-    back = sinks.read_jdbc(spark, url, "QUESTIONS", props)
+    back = sinks.read_jdbc(spark, url, "QUESTIONS", props, "Id")
     types = {f.name: f.dataType for f in q.schema.fields}
     return back.select(*[F.col(c).cast(types[c]).alias(c) for c in POSTS_COLUMNS])
 

@@ -20,13 +20,14 @@ class Landing:
     """Parsed dump lines, staged once per dump kind.
 
     ``read_lines`` gives the lines of a dump kind: site, line_no, line and,
-    where known, landed_at.
+    where known, landed_at.  ``unaltered`` keeps every value as the dump has it.
     """
 
     spark: SparkSession
     read_lines: Callable[[DumpSpec], DataFrame]
     run_dir: str
     sites: list[str] | None = None
+    unaltered: bool = False
     _parsed: dict[str, DataFrame] = field(default_factory=dict)
     _loads: dict[str, object] = field(default_factory=dict)
 
@@ -65,25 +66,28 @@ class Landing:
             F.lit(spec.source).alias("source"), "site", "line_no", "line", F.lit("malformed").alias("reason")
         )
 
+    def typed(self, spec: DumpSpec) -> DumpSpec:
+        return spec.unaltered() if self.unaltered else spec
+
     # -- entity loads -------------------------------------------------------
 
     def users(self) -> entities.Loaded:
-        return self._load("users", lambda: entities.load_users(self.records(schema.USERS)))
+        return self._load("users", lambda: entities.load_users(self.records(schema.USERS), self.typed(schema.USERS)))
 
     def posts(self) -> entities.Loaded:
-        return self._load("posts", lambda: entities.load_posts(self.records(schema.POSTS)))
+        return self._load("posts", lambda: entities.load_posts(self.records(schema.POSTS), self.typed(schema.POSTS)))
 
     def comments(self) -> entities.Loaded:
-        return self._load("comments", lambda: entities.load_comments(self.records(schema.COMMENTS)))
+        return self._load("comments", lambda: entities.load_comments(self.records(schema.COMMENTS), self.typed(schema.COMMENTS)))
 
     def post_history(self) -> entities.Loaded:
-        return self._load("history", lambda: entities.load_post_history(self.records(schema.POST_HISTORY)))
+        return self._load("history", lambda: entities.load_post_history(self.records(schema.POST_HISTORY), self.typed(schema.POST_HISTORY)))
 
     def votes(self) -> entities.Loaded:
-        return self._load("votes", lambda: entities.load_votes(self.records(schema.VOTES)))
+        return self._load("votes", lambda: entities.load_votes(self.records(schema.VOTES), self.typed(schema.VOTES)))
 
     def staged_badges(self) -> DataFrame:
-        return self._load("badges", lambda: entities.stage_badges(self.records(schema.BADGES)))
+        return self._load("badges", lambda: entities.stage_badges(self.records(schema.BADGES), self.typed(schema.BADGES)))
 
     def badge_types(self) -> DataFrame:
         return self._load("badge_types", lambda: entities.badge_types(self.staged_badges()))
@@ -123,7 +127,9 @@ class Landing:
         return {
             "Users": lambda: self.users().traced,
             "BadgeTypes": lambda: self.badge_types().select("site", "Id", "Description", "TagBased", "line_no"),
-            "Badges": lambda: entities.normalize_badges(self.staged_badges(), self.badge_types()),
+            "Badges": lambda: entities.normalize_badges(
+                self.staged_badges(), self.badge_types(), time=values.parse_exact_timestamp if self.unaltered else values.parse_dump_timestamp
+            ),
             "Posts": lambda: self.posts().traced,
             "Comments": lambda: integrity.prune_comments(self.comments().traced, self.users().rows)[0],
             "PostHistory": lambda: integrity.prune_post_history(self.post_history().traced, self.users().rows, history_rule)[0],

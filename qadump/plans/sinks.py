@@ -114,6 +114,18 @@ def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     df.repartition(partitions).write.mode("overwrite").jdbc(url, table, properties=props)
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    props = dict(properties or {})
-    return spark.read.option("preferTimestampNTZ", "true").jdbc(url, table, properties=props)
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              key: str | None = None, partitions: int = 8) -> DataFrame:
+    """Read a relational table; with a numeric ``key``, in as many tasks, each with its range of keys.
+
+    The ranges span the least and greatest key.  Rows without a key come with
+    the first range.
+    """
+    source = {"url": url, "preferTimestampNTZ": "true", **(properties or {})}
+    ranges = {}
+    if key is not None:
+        ends = spark.read.format("jdbc").options(**source, query=f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}')
+        low, high = ends.load().first()
+        if low is not None and low < high:
+            ranges = {"partitionColumn": f'"{key}"', "lowerBound": low, "upperBound": high, "numPartitions": partitions}
+    return spark.read.format("jdbc").options(**source, **ranges, dbtable=table).load()

@@ -7,7 +7,7 @@ relational target widen one step in Spark and keep their range here.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ INT_KINDS = {
     "u32": (T.LongType(), 0, 4294967295),
     "u16": (T.IntegerType(), 0, 65535),
     "u8": (T.ShortType(), 0, 255),
+    "i64": (T.LongType(), -(1 << 63), (1 << 63) - 1),
 }
 
 # Text kinds: (unit, limit) where unit is "bytes" (UTF-8) or "chars" (code points).
@@ -30,7 +31,7 @@ TEXT_KINDS = {
 @dataclass(frozen=True)
 class Field:
     name: str
-    kind: str  # i32 i16 u32 u16 u8 ts tiny text str(n) raw
+    kind: str  # i32 i16 u32 u16 u8 i64, ts or exact (times), tiny text str(n) whole raw
     nullable: bool = False
     default: object = None
 
@@ -40,7 +41,7 @@ class Field:
 
     @property
     def is_text(self) -> bool:
-        return self.kind in TEXT_KINDS or self.kind.startswith("str(")
+        return self.kind in TEXT_KINDS or self.kind == "whole" or self.kind.startswith("str(")
 
     @property
     def char_limit(self) -> int | None:
@@ -67,6 +68,14 @@ class DumpSpec:
     def names(self) -> list[str]:
         return [f.name for f in self.fields]
 
+    def unaltered(self) -> "DumpSpec":
+        """The same dump with types that hold every value as it is: no clamped numbers, cut texts or rounded times."""
+
+        def wide(f: Field) -> Field:
+            return replace(f, kind="i64" if f.is_int else "exact" if f.kind == "ts" else "whole" if f.is_text else f.kind)
+
+        return replace(self, fields=tuple(wide(f) for f in self.fields))
+
 
 USERS = DumpSpec("Users", "Users.xml", "users_xml", "users", (
     Field("Id", "i32"),
