@@ -24,5 +24,6 @@ def land(spark: SparkSession, folder: str, lines: dict[str, list[tuple[str, int,
         numbers = itertools.count(1)
         rows = [(site, next(numbers), line, DAY + dt.timedelta(days=day)) for site, day, line in lines.get(spec.table, [])]
         spark.createDataFrame(rows, "site string, line_no long, line string, landed_at timestamp_ntz").write.parquet(f"{folder}/{spec.table}.parquet")
-    spark.createDataFrame([("post", 1, "question"), ("post", 2, "answer")], "kind string, code short, name string").write.parquet(f"{folder}/type_codes.parquet")
+    codes = [("post", 1, "question"), ("post", 2, "answer"), ("vote", 2, "up"), ("history", 2, "first text")]
+    spark.createDataFrame(codes, "kind string, code short, name string").write.parquet(f"{folder}/type_codes.parquet")
     return folder
