@@ -34,17 +34,17 @@ def shard_documents(spark, folder: str) -> DataFrame:
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """One row per row of docs: shard 0 to shards - 1 and slot 0, 1, ... within the shard.
 
-    A row's size is the UTF-8 length of its text plus 8; a null text has no
-    bytes and its checksum is that of the empty text.  A group larger than an
+    A row's size is the UTF-8 length of its text plus 8; a null text counts as
+    an empty one.  Equal texts form a group and share a shard.  A group larger than an
     even share gets a shard of its own and the rest is dealt over the others.
     Repeated rows and null ids are kept, each with a slot.  An empty table
     gives no rows; columns besides doc_id and text are ignored.
     """
-    text = F.col("text")
+    text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         "doc_id",
-        (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_OVERHEAD_BYTES).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        (F.octet_length(text) + ROW_OVERHEAD_BYTES).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("text_key"),
     )
     folder = new_run_dir(docs.sparkSession, "sharding")

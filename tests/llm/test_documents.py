@@ -52,7 +52,7 @@ def test_shards_hold_equal_texts_and_nearly_equal_bytes(spark):
     shards, homes = defaultdict(list), defaultdict(set)
     for r in rows:
         shards[r["shard"]].append(r)
-        homes[texts[r["doc_id"]]].add(r["shard"])
+        homes[texts[r["doc_id"]] or ""].add(r["shard"])
         assert r["size"] == len((texts[r["doc_id"]] or "").encode()) + 8
     assert all(len(h) == 1 for h in homes.values())
     assert all(sorted(r["slot"] for r in s) == list(range(len(s))) for s in shards.values())
