@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qadump import schema
 from qadump.functions import values
 from qadump.operators import keys
 
@@ -191,6 +192,30 @@ def import_manifest(files: DataFrame, load_log: DataFrame, folder: str = "/data/
     )
 
 
+def site_status(files: DataFrame, log: DataFrame, sizes: DataFrame, database: str = "sample_rep") -> DataFrame:
+    """Every site with an archive, a load run or tables, and whether it must be loaded again.
+
+    state is pending without a successful run, incomplete with fewer than all
+    seven tables, outdated if the archive is newer than the last successful
+    run, else current.
+    """
+    times = files.groupBy("path").agg(F.max("modified_at").alias("archived_at"))
+    archives = largest_archive_per_site(exclude_meta(list_archives(files))).select("site", "path").join(times, "path").select(
+        "site", F.col("path").alias("archive"), "archived_at"
+    )
+    runs = log.groupBy("site").agg(F.max(F.when(F.col("status") == "ok", F.col("started_at"))).alias("loaded_at"))
+    name = f"^(.*)_(?:{'|'.join(schema.PUBLISHED)})\\z"
+    stored = sizes.where((F.col("table_schema") == database) & F.col("table_name").rlike(name)).groupBy(
+        F.regexp_extract("table_name", name, 1).alias("site")
+    ).agg(F.count_distinct("table_name").cast("int").alias("tables"))
+    state = (
+        F.when(F.col("loaded_at").isNull(), "pending").when(F.col("tables") < len(schema.PUBLISHED), "incomplete")
+        .when(F.col("archived_at") > F.col("loaded_at"), "outdated").otherwise("current")
+    )
+    known = archives.join(runs, "site", "full").join(stored, "site", "full").withColumn("tables", F.coalesce("tables", F.lit(0)))
+    return known.select("site", "archive", "archived_at", "loaded_at", "tables", state.alias("state"))
+
+
 # Reference SQL (DuckDB dialect, over the landed tables as views) that states
 # what the archive-selection steps return; tests compare the jobs with it.
 LIST_ARCHIVES_SQL = """

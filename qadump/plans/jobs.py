@@ -579,6 +579,12 @@ def audit_post_counts(spark: SparkSession, root: str) -> DataFrame:
     return contributions.audit_post_counts(landing.posts().rows, kept, deleted)
 
 
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many members of each sign-up month were still writing in later months."""
+    landing = _landing(spark, root, "retention")
+    return contributions.user_retention(landing.clean("Users"), landing.clean("Posts"), landing.clean("Comments"))
+
+
 def expert_rank(spark: SparkSession, root: str) -> DataFrame:
     """Members ranked by whom they help."""
     return experts.expert_rank(_landing(spark, root, "experts").posts().rows)
@@ -660,6 +666,11 @@ def pending_sites(spark: SparkSession, root: str) -> DataFrame:
     return discovery.pending_sites(chosen, dumps.read_table(spark, root, "load_log"))
 
 
+def site_status(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each known site is loaded, complete and up to date."""
+    return discovery.site_status(_files(spark, root), dumps.read_table(spark, root, "load_log"), dumps.read_table(spark, root, "table_sizes"))
+
+
 def archives_by_size(spark: SparkSession, root: str) -> DataFrame:
     """Landed archives ranked largest first."""
     return discovery.archives_by_size(discovery.list_archives(_files(spark, root)))

@@ -88,3 +88,14 @@ def test_audit_post_counts(spark):
 def test_awards_and_contributions_account_for_every_badge(spark, small):
     awards = jobs.badge_award_counts(spark, small).groupBy().sum("awards").first()[0]
     assert awards == jobs.normalize_badges(spark, small).count()
+
+
+def test_retention_counts_each_member_once_a_month(spark):
+    def dated(rows, names):
+        return spark.createDataFrame([(*r[:-1], datetime.fromisoformat(r[-1])) for r in rows], f"site string, {names}, CreationDate timestamp_ntz")
+
+    users = dated([("a", 1, "2020-01-31T23:59:59"), ("a", 2, "2020-01-01"), ("a", 3, "2020-02-01"), ("b", 1, "2020-01-01")], "Id int")
+    posts = dated([("a", 1, "2020-01-31"), ("a", 1, "2021-01-01"), ("a", 1, "2021-01-09"), ("a", None, "2020-01-01"), ("a", 9, "2020-01-01")], "OwnerUserId int")
+    comments = dated([("a", 1, "2021-01-02"), ("a", 2, "2021-01-02"), ("a", 3, "2019-12-31")], "UserId int")
+    found = [(r["site"], str(r["cohort"]), *r[2:]) for r in contributions.user_retention(users, posts, comments).collect()]
+    assert sorted(found) == [("a", "2020-01-01", 0, 2, 1), ("a", "2020-01-01", 12, 2, 2), ("a", "2020-02-01", -2, 1, 1)]

@@ -87,6 +87,11 @@ EXPECTED = {
     "pending_sites": {(name[0], *rest) for name in (A, B, C) for rest in archives(name)},
     "archives_by_size": {(i, *rest) for i, name in enumerate(["c.meta.example.net.7z", A, B, D, "a.example.net-Users.7z", C], 1) for rest in archives(name)},
     "import_manifest": {(i, name[0], *rest) for i, name in enumerate([A, B, C], 1) for rest in archives(name)},
+    "site_status": {
+        ("a", f"/data/landing/{A}", DAY, None, 0, "pending"), ("b", f"/data/landing/{B}", DAY, None, 0, "pending"), ("c", f"/data/landing/{C}", DAY, None, 0, "pending"),
+        ("d", f"/data/landing/{D}", DAY, DAY, 0, "incomplete"), ("s", None, None, None, 2, "pending"),
+    },
+    "user_retention": {("s", dt.date(2020, 1, 1), 0, 3, 2)},
     "size_rollup": {("s_Posts", Decimal("0.00")), ("s_Votes", Decimal("0.00")), ("s_Questions", None), ("TOTAL", Decimal("0.01"))},
 }
 
