@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -50,7 +50,7 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """One 64-bit hash a word; with lower, A-Z count as a-z.
 
-    Words are hashed in blocks of about a megabyte, so a very long text needs
+    Words are hashed in blocks of a quarter of a megabyte, so a very long text needs
     little more memory than itself; a longer word is hashed on its own.
     """
     starts, ends = word_bounds(data)
