@@ -83,6 +83,50 @@ def test_mix_reaches_targets(spark, data_dir):
     assert all(abs(taken[s] - t) <= 0.03 * t for s, t in targets.items())
 
 
+def plain_mix(rows):
+    """Copies by doc_id of rows (doc_id, source, words, random odds): targets by raising a common level, then plain lists."""
+    sources = sorted({r[1] for r in rows}, key=lambda s: (s is None, s or ""))
+    size = {s: sum(r[2] for r in rows if r[1] == s) for s in sources}
+    weight = {s: i % 3 + 1 for i, s in enumerate(sources)}
+    target, open_sources = {}, set(sources)
+    while True:
+        level = (sum(size.values()) - sum(target.values())) / sum(weight[s] for s in open_sources)
+        above = {s for s in open_sources if level * weight[s] > 3 * size[s]}
+        if not above:
+            break
+        target |= {s: 3 * size[s] for s in above}
+        open_sources -= above
+    target |= {s: level * weight[s] for s in open_sources}
+    copies = {}
+    for s in sources:
+        own = [r for r in rows if r[1] == s and r[2]]
+        if not own:
+            continue
+        whole, mean = int(target[s] // size[s]), size[s] / len(own)
+        copies |= {r[0]: whole for r in own}
+        ranked, missing = sorted(own, key=lambda r: r[3] / min(4, max(0.25, (r[2] / mean) ** 0.5))), target[s] - whole * size[s]
+        for _ in range(3):
+            fitting, spent = [r for r in ranked if r[2] <= missing and copies[r[0]] == whole], 0
+            for r in fitting:
+                spent += r[2]
+                if spent > missing:
+                    spent -= r[2]
+                    break
+                copies[r[0]] += 1
+            missing -= spent
+    return copies
+
+
+def test_mix_equals_plain_order_sampling(spark):
+    rng = random.Random(8)
+    texts = {i: "w " * rng.choice([0, 1, 5, 20, rng.randint(1, 400)]) for i in range(600)} | {700: None}
+    docs = spark.createDataFrame([(i, t, rng.choice(["a", "a", "a", "b", "c", None]) if i % 50 else "tiny") for i, t in texts.items()], "doc_id long, text string, source string")
+    odds = {r[0]: r[1] for r in docs.select("doc_id", mixing.random_odds(1)).collect()}
+    found = mixing.mix_sources(docs).collect()
+    expected = plain_mix([(r["doc_id"], r["source"], r["size"], odds[r["doc_id"]]) for r in found])
+    assert {r["doc_id"]: r["copies"] for r in found if r["size"]} == expected
+
+
 def plain_components(texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
@@ -121,12 +165,13 @@ def plain_repeats(texts):
     return found
 
 
-@pytest.mark.parametrize("crowded", [3, 200])
-def test_repeats_match_a_window_set(spark, monkeypatch, crowded):
-    monkeypatch.setattr(repeats, "CROWDED", crowded)
+@pytest.mark.parametrize("together", [1, 3, 200])
+def test_repeats_match_a_window_set(spark, monkeypatch, together):
+    monkeypatch.setattr(repeats, "SORTED_TOGETHER", together)
     texts = made_up()
     expected = plain_repeats(texts)
-    for r in repeats.cut_repeats(table(spark, texts)).collect():
+    docs = table(spark, texts)
+    for r in repeats.cut_repeats(docs.union(docs.where("doc_id % 10 = 3"))).collect():
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) == expected[r["doc_id"]]
 
 
