@@ -9,11 +9,17 @@ travel together as a piece of text of at most 150 bytes.
 Within an anchor's pieces, windows are put in suffix order, equal ones by
 position.  A window's longest previous factor reaches 100 bytes exactly if the
 window above it is equal, which then is its previous smaller position.
+
+An anchor with very many pieces is split: windows that reach far to its left
+are told apart by the bytes there, all others by the bytes to its right.  Each
+piece so becomes two shorter ones with longer anchors, which spread over many
+groups, until every group is small enough to be sorted by one task.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +33,8 @@ from qadump.workspace import new_run_dir, stage
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 50
-# An anchor with more different pieces than this has its windows dealt out one by one.
-CROWDED = 200
+# The most pieces that are sorted together; larger groups are split first.
+SORTED_TOGETHER = 200
 _POSITION_BITS = np.uint64(21)
 _SORTED_AT_ONCE = 20_000
 
@@ -71,10 +77,11 @@ def cut_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
 
 
 def pieces(text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Arrays (anchor, content, start, windows) of the pieces of a text, block by block.
+    """Arrays (anchor, content, start, windows, before) of the pieces of a text, block by block.
 
     A piece is a run of windows with the same leftmost anchor: windows that
-    start at start, start + 1, ...  anchor and content are hashes.
+    start at start, start + 1, ...  anchor and content are hashes; before is
+    the number of the piece's bytes in front of its anchor.
     """
     for at in range(0, len(text) - MATCH_BYTES + 1, BLOCK_BYTES):
         block = text[at : at + BLOCK_BYTES + MATCH_BYTES - 1]
@@ -85,8 +92,8 @@ def pieces(text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         least = _sliding_least(ranked, MATCH_BYTES - ANCHOR_BYTES + 1)
         starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         windows = np.diff(np.append(starts, len(least)))
-        anchors = grams[(least[starts] & ((np.uint64(1) << _POSITION_BITS) - np.uint64(1))).astype(np.int64)]
-        yield anchors, sums.hashes(starts, windows + MATCH_BYTES - 1), starts + at, windows
+        found = (least[starts] & ((np.uint64(1) << _POSITION_BITS) - np.uint64(1))).astype(np.int64)
+        yield grams[found], sums.hashes(starts, windows + MATCH_BYTES - 1), starts + at, windows, (found - starts).astype(np.int32)
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -105,33 +112,56 @@ def _spans(docs: DataFrame, folder: str) -> DataFrame:
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), texts(batch["text"])):
-                for anchors, contents, starts, windows in pieces(text):
+                for anchors, contents, starts, windows, before in pieces(text):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchors.view(np.int64)), pa.array(contents.view(np.int64)), pa.array(np.full(len(starts), doc_id)), pa.array(starts), pa.array(windows)],
-                        ["anchor", "content", "doc_id", "start", "windows"],
+                        [pa.array(anchors.view(np.int64)), pa.array(contents.view(np.int64)), pa.array(np.full(len(starts), doc_id)), pa.array(starts), pa.array(windows), pa.array(before)],
+                        ["anchor", "content", "doc_id", "start", "windows", "before"],
                     )
 
-    found = docs.mapInArrow(_joined(cut_up), f"anchor long, content long, doc_id {id_type}, start long, windows long")
+    found = docs.mapInArrow(_joined(cut_up), f"anchor long, content long, doc_id {id_type}, start long, windows long, before int")
     repeated = stage(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), f"{folder}/anchors")
     found = stage(found.join(small(repeated, 2_000_000), "anchor", "left_semi"), f"{folder}/pieces")
 
-    place = F.struct("doc_id", "start")
-    different = stage(found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first")), f"{folder}/different")
-    whole = found.join(different, ["anchor", "content"]).where(place > F.struct("first.doc_id", "first.start")).select(
+    different = stage(found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "windows", "before")).alias("first")), f"{folder}/different")
+    spans = found.join(different, ["anchor", "content"]).where(F.struct("doc_id", "start") > F.struct("first.doc_id", "first.start")).select(
         "doc_id", "start", (F.col("start") + F.col("windows") + MATCH_BYTES - 1).alias("end")
     )
-
     crowds = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    mixed = stage(_with_bytes(docs, different.join(crowds, "anchor").select("anchor", "first.*", (F.col("n") > CROWDED).alias("crowded"))), f"{folder}/mixed")
-    groups = mixed.where("not crowded").groupBy("anchor").agg(F.collect_list(F.struct("doc_id", "start", "bytes")).alias("pieces")).select("pieces")
-    sorted_out = groups.mapInArrow(_compare_pieces, f"doc_id {id_type}, start long, end long")
-
-    windows = mixed.where("crowded").select("doc_id", "start", "bytes").withColumn("i", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - MATCH_BYTES))).select(
-        "doc_id", (F.col("start") + F.col("i")).alias("start"), F.md5(F.expr(f"substring(bytes, i + 1, {MATCH_BYTES})")).alias("window")
+    mixed = stage(_with_bytes(docs, different.join(crowds, "anchor").select("anchor", "first.*", "n")), f"{folder}/mixed").withColumn("core", F.lit(ANCHOR_BYTES))
+    for split in itertools.count(1):
+        groups = mixed.where(F.col("n") <= SORTED_TOGETHER).groupBy("anchor").agg(F.collect_list(F.struct("doc_id", "start", "bytes")).alias("pieces")).select("pieces")
+        spans = spans.union(groups.mapInArrow(_compare_pieces, f"doc_id {id_type}, start long, end long"))
+        crowded = mixed.where(F.col("n") > SORTED_TOGETHER)
+        if crowded.isEmpty():
+            return spans
+        repeated, mixed = _split(crowded, f"{folder}/split{split}")
+        spans = spans.union(repeated)
+
+
+def _split(pieces: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Spans of pieces that repeat an earlier one after the split, and the different pieces that are left.
+
+    All windows of a group hold its core, at first the anchor.  Equal windows
+    hold it at the same place, so they stay together if those with at least
+    half of their other bytes in front of the core are grouped by these, and
+    the rest by as many bytes behind it.  After six splits the core is the window.
+    """
+    pieces = pieces.withColumn("more", F.expr(f"({MATCH_BYTES + 1} - core) div 2").cast("int")).withColumn("all", F.octet_length("bytes") - (MATCH_BYTES - 1))
+    pieces = pieces.withColumn("left", F.expr("least(`all`, greatest(0, before - more + 1))"))
+    halves = pieces.withColumn("half", F.explode(F.expr(f"""array(
+        struct(0 as skip, `left` as windows, before - more as core_at, core + more as core),
+        struct(`left` as skip, `all` - `left` as windows, before as core_at, {MATCH_BYTES + 1} - more as core))"""))).where("half.windows > 0")
+    halves = halves.select(
+        F.expr("xxhash64(substring(bytes, half.core_at + 1, half.core))").alias("anchor"), "doc_id", (F.col("start") + F.col("half.skip")).alias("start"),
+        (F.col("half.core_at") - F.col("half.skip")).alias("before"), "half.core", F.expr(f"substring(bytes, half.skip + 1, half.windows + {MATCH_BYTES - 1})").alias("bytes"),
     )
-    earliest = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    dealt_out = windows.join(earliest, "window").where(place > F.col("first")).select("doc_id", "start", (F.col("start") + MATCH_BYTES).alias("end"))
-    return whole.union(sorted_out).union(dealt_out)
+    halves = stage(halves.withColumn("content", F.md5("bytes")), f"{folder}/halves")
+    place = F.struct("doc_id", "start")
+    first = stage(halves.groupBy("anchor", "content").agg(F.min(place).alias("first")), f"{folder}/first")
+    crowds = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = halves.join(first, ["anchor", "content"]).where(place > F.col("first")).select("doc_id", "start", (F.col("start") + F.octet_length("bytes")).alias("end"))
+    different = halves.join(first.join(crowds, "anchor"), ["anchor", "content"]).where(place == F.col("first"))
+    return repeated, stage(different.select("anchor", "doc_id", "start", "before", "n", "bytes", "core"), f"{folder}/different")
 
 
 def _joined(cut_up):
@@ -152,11 +182,11 @@ def _joined(cut_up):
 
 
 def _with_bytes(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Add the bytes of each piece (anchor, doc_id, start, windows, crowded)."""
-    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("places"))
+    """Add the bytes of each piece (anchor, doc_id, start, windows, before, n)."""
+    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", "before", "n")).alias("places"))
     rows = docs.join(small(by_doc.select("doc_id")), "doc_id", "left_semi").join(by_doc, "doc_id")
     rows = rows.select("doc_id", F.col("text").cast("binary").alias("text"), F.explode("places").alias("place"))
-    return rows.select("doc_id", "place.anchor", "place.start", "place.crowded", F.expr(f"substring(text, cast(place.start as int) + 1, cast(place.windows as int) + {MATCH_BYTES - 1})").alias("bytes"))
+    return rows.select("doc_id", "place.anchor", "place.start", "place.before", "place.n", F.expr(f"substring(text, cast(place.start as int) + 1, cast(place.windows as int) + {MATCH_BYTES - 1})").alias("bytes"))
 
 
 def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +205,7 @@ def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _repeated_windows(group: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-    group.sort()
+    group = sorted(set(group))  # a repeated row of docs brings its pieces twice
     data = np.concatenate([np.lib.stride_tricks.sliding_window_view(np.frombuffer(b, np.uint8), MATCH_BYTES) for *_, b in group])
     counts = [len(b) - MATCH_BYTES + 1 for *_, b in group]
     ids = np.repeat([doc_id for doc_id, *_ in group], counts)
