@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from qadump import schema, workspace
 from qadump.functions import values
-from qadump.operators import changes, conform, contributions, discovery, entities, experts, integrity, keys, reports, stats, versions
+from qadump.operators import changes, conform, contributions, discovery, entities, experts, integrity, keys, reports, routing, stats, versions
 from qadump.plans import importer, sinks
 from qadump.plans.loads import Landing
 from qadump.sources import catalog, dumps
@@ -572,6 +572,12 @@ def user_tag_scores(spark: SparkSession, root: str) -> DataFrame:
     return contributions.user_tag_scores(_landing(spark, root, "tag-scores").posts().rows)
 
 
+def route_questions(spark: SparkSession, root: str) -> DataFrame:
+    """The five members best placed to answer each open question."""
+    landing = _landing(spark, root, "routes")
+    return routing.route_questions(landing.posts().rows, landing.users().rows)
+
+
 def audit_post_counts(spark: SparkSession, root: str) -> DataFrame:
     """Posts whose stored counts disagree with the published rows."""
     landing = _landing(spark, root, "post-counts")
