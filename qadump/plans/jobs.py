@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from qadump import schema, workspace
 from qadump.functions import values
-from qadump.operators import changes, conform, contributions, discovery, entities, experts, integrity, keys, reports, routing, stats, versions
+from qadump.operators import changes, conform, contributions, discovery, entities, experts, integrity, keys, reports, routing, stats, versions, words
 from qadump.plans import importer, sinks
 from qadump.plans.loads import Landing
 from qadump.sources import catalog, dumps
@@ -578,6 +578,11 @@ def route_questions(spark: SparkSession, root: str) -> DataFrame:
     return routing.route_questions(landing.posts().rows, landing.users().rows)
 
 
+def word_index(spark: SparkSession, root: str) -> DataFrame:
+    """A full-text index of all posts."""
+    return words.word_index(_landing(spark, root, "words").posts().rows)
+
+
 def audit_post_counts(spark: SparkSession, root: str) -> DataFrame:
     """Posts whose stored counts disagree with the published rows."""
     landing = _landing(spark, root, "post-counts")
