@@ -1,11 +1,10 @@
 """Keep the download manifest current while index pages arrive as a stream.
 
 Each micro-batch of pages yields its candidate links (first link per file
-within the batch).  These are merged with the candidates kept so far - the
-link first by (page_id, link_pos, type_pos) wins, whatever the arrival order -
-and the manifest is rewritten from them without the files already present.
-Every batch writes a new version keyed by its batch id, so a replay after a
-restart rewrites the same version.
+within the batch), which are kept under the batch's id, so a replay after a
+restart takes their place.  The manifest is written from the candidates of all
+batches - the link first by (page_id, link_pos, type_pos) wins, whatever the
+arrival order - without the files already present.
 """
 
 from __future__ import annotations
@@ -14,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qadump.operators import discovery
-from qadump.plans.sinks import path_exists
 
 PAGE_SCHEMA = "page_id bigint, url string, html string, fetched_at timestamp_ntz"
 STORE_SCHEMA = "file_name string, file_url string, page_id bigint, link_pos int, type_pos int, batch int"
+STORE_COLUMNS = ["file_name", "file_url", "page_id", "link_pos", "type_pos"]
 MANIFEST_COLUMNS = ["file_name", "file_url", "page_id", "link_pos"]
 
 
@@ -26,47 +25,23 @@ def _candidates(pages: DataFrame, types: str) -> DataFrame:
     return discovery.first_url_per_file(matched)
 
 
-def latest_candidates(spark: SparkSession, store: str, before: int | None = None) -> DataFrame | None:
-    if not path_exists(spark, store):
-        return None
-    versions = spark.read.schema(STORE_SCHEMA).parquet(store)
-    if before is not None:
-        versions = versions.where(F.col("batch") < before)
-    top = versions.agg(F.max("batch")).collect()[0][0]
-    if top is None:
-        return None
-    return versions.where(F.col("batch") == top).drop("batch")
-
-
 def watch_batch(batch: DataFrame, batch_id: int, present: DataFrame, store: str,
                 manifest: str, types: str) -> None:
     spark = batch.sparkSession
-    new = _candidates(batch, types)
-    old = latest_candidates(spark, store, before=batch_id)
-    merged = new if old is None else new.unionByName(old)
-    merged = merged.groupBy("file_name").agg(
-        F.min(F.struct("page_id", "link_pos", "type_pos", "file_url")).alias("_f")
-    ).select(
-        "file_name", F.col("_f.file_url").alias("file_url"), F.col("_f.page_id").alias("page_id"),
-        F.col("_f.link_pos").alias("link_pos"), F.col("_f.type_pos").alias("type_pos"),
-    )
-    merged = merged.persist()
-    dynamic = merged.withColumn("batch", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-    if not merged.isEmpty():  # an empty write would leave a file outside the partitions
-        dynamic.mode("overwrite").partitionBy("batch").parquet(store)
-    current = latest_candidates(spark, store)
-    current = merged if current is None else current
+    found = _candidates(batch, types).select(*STORE_COLUMNS)
+    found.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+    kept = discovery.first_url_per_file(spark.read.schema(STORE_SCHEMA).parquet(store))
     have = present.select("file_name").distinct()
-    current.join(have, "file_name", "left_anti").select(*MANIFEST_COLUMNS).write.mode(
-        "overwrite"
-    ).parquet(manifest)
-    merged.unpersist()
+    kept.join(have, "file_name", "left_anti").select(*MANIFEST_COLUMNS).write.mode("overwrite").parquet(manifest)
 
 
 def watch_index_pages(spark: SparkSession, pages: str, present: DataFrame, store: str,
                       manifest: str, checkpoint: str, types: str = "7z",
-                      files_per_batch: int = 1) -> None:
-    """Process every page file not yet processed, then stop."""
+                      files_per_batch: int = 1000) -> None:
+    """Process every page file not yet processed, then stop.
+
+    Every batch writes the manifest anew, so many small files are best taken together.
+    """
     stream = (
         spark.readStream.schema(PAGE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)

@@ -58,3 +58,15 @@ def test_page_stream_survives_a_first_page_without_archives(spark, tmp_path):
         page = spark.createDataFrame([(number, "http://example.net/", html, None)], watch.PAGE_SCHEMA)
         watch.watch_batch(page, number, present, store, manifest, "7z")
     assert [r["file_name"] for r in watch.read_manifest(spark, manifest).collect()] == ["a.7z"]
+
+
+def test_page_stream_keeps_each_candidate_once(spark, tmp_path):
+    store, manifest = str(tmp_path / "store"), str(tmp_path / "manifest")
+    present = spark.createDataFrame([("b.7z",)], "file_name string")
+    # Made-up pages; the last one is replayed after a stop.
+    for number, html in enumerate(["<a href='c.7z'>", "<a href='b.7z'>", "<a href='a.7z'><a href='c.7z'>"]):
+        page = spark.createDataFrame([(9 - number, "http://example.net/", html, None)], watch.PAGE_SCHEMA)
+        watch.watch_batch(page, number, present, store, manifest, "7z")
+    watch.watch_batch(page, number, present, store, manifest, "7z")
+    assert sorted(r["file_name"] for r in spark.read.parquet(store).collect()) == ["a.7z", "b.7z", "c.7z", "c.7z"]
+    assert sorted((r["file_name"], r["page_id"]) for r in watch.read_manifest(spark, manifest).collect()) == [("a.7z", 7), ("c.7z", 7)]
