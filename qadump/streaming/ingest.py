@@ -1,7 +1,7 @@
 """Stream newly landed posts dump lines into the Posts table.
 
 Landed line files (Parquet with site, line_no, line, landed_at) are read as a
-file stream in arrival order, one file per micro-batch.  Each batch is parsed
+file stream in arrival order, many files per micro-batch.  Each batch is parsed
 and typed like a batch load, then only keys the table has not seen yet are
 appended, so a replayed batch after a restart writes nothing twice and a later
 line never replaces an earlier one with the same Id.
@@ -19,6 +19,7 @@ from qadump import schema
 from qadump.operators import conform, keys
 from qadump.plans.sinks import path_exists
 from qadump.sources import dumps
+from qadump.workspace import cluster_for_write
 
 LINE_SCHEMA = "site string, line_no bigint, line string, landed_at timestamp_ntz"
 REJECTS_SCHEMA = "source string, site string, line_no bigint, line string, reason string, Id bigint"
@@ -37,7 +38,7 @@ def _typed_posts(lines: DataFrame) -> DataFrame:
 def ingest_batch(batch: DataFrame, table: str, rejects: str) -> None:
     """Append one micro-batch of landed lines; safe to run twice."""
     spark = batch.sparkSession
-    typed = _typed_posts(batch)
+    typed = _typed_posts(batch).persist()
     first = keys.keep_first_by_key(typed, ["site", "Id"])
     stored = first.select(*POSTS_COLUMNS).schema
     seen = None
@@ -51,7 +52,7 @@ def ingest_batch(batch: DataFrame, table: str, rejects: str) -> None:
     first = first.persist()
     good = first.where(F.col("CreationDate").isNotNull()).select(*POSTS_COLUMNS)
     if not good.isEmpty():  # an empty write would leave a file outside the partitions
-        good.write.mode("append").partitionBy("site").parquet(table)
+        cluster_for_write(good, ["site"]).write.mode("append").partitionBy("site").parquet(table)
 
     bad_dates = first.where(F.col("CreationDate").isNull()).select(
         "site", "line_no", "Id", F.lit("bad_date").alias("reason")
@@ -69,10 +70,11 @@ def ingest_batch(batch: DataFrame, table: str, rejects: str) -> None:
         )
     new_rejects.write.mode("append").parquet(rejects)
     first.unpersist()
+    typed.unpersist()
 
 
 def ingest_new_dumps(spark: SparkSession, landing: str, table: str, rejects: str,
-                     checkpoint: str, files_per_batch: int = 1) -> None:
+                     checkpoint: str, files_per_batch: int = 1000) -> None:
     """Process every landed file not yet processed, then stop.
 
     Progress lives in ``checkpoint``; run again after more files land, or

@@ -70,3 +70,13 @@ def test_page_stream_keeps_each_candidate_once(spark, tmp_path):
     watch.watch_batch(page, number, present, store, manifest, "7z")
     assert sorted(r["file_name"] for r in spark.read.parquet(store).collect()) == ["a.7z", "b.7z", "c.7z", "c.7z"]
     assert sorted((r["file_name"], r["page_id"]) for r in watch.read_manifest(spark, manifest).collect()) == [("a.7z", 7), ("c.7z", 7)]
+
+
+def test_posts_stream_writes_few_files(spark, tmp_path):
+    table, rejects = str(tmp_path / "posts"), str(tmp_path / "rejects")
+    # Made-up dump lines.
+    line = '<row Id="{}" PostTypeId="1" CreationDate="2020-01-01T00:00:00.000" Body="b"/>'
+    batch = spark.createDataFrame([(f"s{i % 2}", i, line.format(i + 1), None) for i in range(64)], ingest.LINE_SCHEMA).repartition(8)
+    ingest.ingest_batch(batch, table, rejects)
+    assert ingest.read_posts(spark, table).count() == 64
+    assert len(list((tmp_path / "posts").glob("site=*/*.parquet"))) == 2
