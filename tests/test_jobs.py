@@ -132,3 +132,15 @@ def test_replaced_sites_and_no_others(spark, tmp_path):
 def test_stored_tables_take_space(spark, folder):
     sizes = {r["table_name"]: (r["data_length"] > 0, r["index_length"]) for r in jobs.scan_table_sizes(spark, folder).collect()}
     assert sizes == dict.fromkeys(["Users", "BadgeTypes", "Badges", "Posts", "Comments", "PostHistory", "Votes"], (True, 0))
+
+
+def test_tables_replaced_side_by_side(spark, tmp_path):
+    mode, names = spark.conf.get(sinks.OVERWRITE_MODE), [f"T{i}" for i in range(4)]
+    places = {name: str(tmp_path / name) for name in names}
+    sinks.ensure_database(spark, "side_by_side", str(tmp_path / "db"))
+    for number, sites in enumerate((["a", "b"], ["b"])):
+        tables = {name: spark.createDataFrame([(site, number) for site in sites], "site string, n int") for name in names}
+        full = sinks.replace_tables(tables, "side_by_side", sites, places)
+    for name in names:
+        assert sorted((r["site"], r["n"]) for r in spark.table(full[name]).collect()) == [("a", 0), ("b", 1)]
+    assert spark.conf.get(sinks.OVERWRITE_MODE) == mode
