@@ -94,8 +94,13 @@ def expand_archives(archives: DataFrame, members: list[str] | None = None) -> Da
 
     ``archives`` has ``site`` and ``path`` (on storage every executor can
     read).  ``members`` keeps only the named member files.
+
+    The number of tasks is given, as the lists are small and would else be
+    merged into few tasks, however large the archives are.
     """
-    listed = archives.select("site", "path").repartition("path").mapInPandas(_list, MEMBER_SCHEMA)
+    spark = archives.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    listed = archives.select("site", "path").repartition(tasks, "path").mapInPandas(_list, MEMBER_SCHEMA)
     if members is not None:
         listed = listed.where(F.col("member").isin(members))
-    return listed.repartition("path", "member").mapInPandas(_expand, LINE_SCHEMA)
+    return listed.repartition(tasks, "path", "member").mapInPandas(_expand, LINE_SCHEMA)
