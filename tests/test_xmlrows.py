@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from qadump import schema
+from qadump.functions import xmlrows
 from qadump.sources import dumps
 
 # Made-up dump lines, including the kinds of damage real dumps carry.
@@ -59,3 +60,13 @@ def test_every_line_is_structure_record_or_rejected(spark):
     assert len(kinds) == len(LINES)
     assert [n for n, k in sorted(kinds.items()) if k == "structure"] == [1, 2, 3, 11]
     assert parsed.where(F.col("kind") == "record").count() == 4
+
+
+def test_references_are_decoded_once(spark):
+    # Made-up texts: decoded ampersands must not start further references.
+    texts = {
+        "&amp;lt;": "&lt;", "&amp;amp;#xA;": "&amp;#xA;", "&#38;lt;&#xA;": "&lt;\n", "&amp;#65;": "&#65;",
+        "&lt;&gt;&quot;&apos;&amp;&#xD;": "<>\"'&\r", "&#xa;&#9;&#x4E2D;": "\n\t中",
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r["t"]: r["d"] for r in df.select("t", xmlrows.decode_text(F.col("t")).alias("d")).collect()} == texts
