@@ -70,3 +70,21 @@ def test_references_are_decoded_once(spark):
     }
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r["t"]: r["d"] for r in df.select("t", xmlrows.decode_text(F.col("t")).alias("d")).collect()} == texts
+
+
+def test_usual_lines_are_split_as_all_others(spark):
+    # Made-up lines: each has the form that is read quickly, and once more with two spaces, which is not.
+    lines = [
+        '<row Id="1" Title=" a=" Body="b &amp;quot; &quot;c&quot; &amp;lt;&#xA;" />', '<row Id="2" Title="/&gt;" Body=""/>',
+        '<row Id="3" Title="x" Title="y" />', '<row Id="4" Title="it\'s é中" Body="\t=" />', '<row Id="5" Title="\uffff" />', '<row Id="6" Title="\x01" />',
+    ]
+    rows = [(form, n, line) for n, line in enumerate(lines) for form, line in (("usual", line), ("wide", line.replace("<row ", "<row  ")))]
+    parsed = dumps.parse_dump_lines(spark.createDataFrame(rows, "site string, line_no bigint, line string"), schema.POSTS)
+    usual = F.col("line").rlike(xmlrows.USUAL_RECORD)
+    assert {r["site"] for r in parsed.where(usual).collect()} == {"usual"}
+    got = {form: [tuple(r) for r in parsed.where(F.col("site") == form).drop("site", "line").orderBy("line_no").collect()] for form in ("usual", "wide")}
+    assert got["usual"] == got["wide"]
+    records = parsed.where("kind = 'record' and site = 'usual'").orderBy("line_no").collect()
+    assert [(r["Id"], r["Title"], r["Body"]) for r in records] == [
+        ("1", " a=", 'b &quot; "c" &lt;\n'), ("2", "/>", ""), ("4", "it's é中", "\t="),
+    ]
