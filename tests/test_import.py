@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
+from qadump import workspace
 from qadump.plans import importer, jobs, sinks
 from qadump.sources import dumps
 
@@ -42,3 +45,24 @@ def test_stopped_import_redoes_only_unfinished_sites(spark, small, tmp_path, mon
     assert run() == {"peljor2"}
     assert run() == set()
     assert {r["site"] for r in spark.table("resumed.Posts").select("site").distinct().collect()} == {"elis1", "peljor2"}
+
+
+def test_statistics_of_many_sites_take_few_tasks(spark):
+    most = 4 * spark.sparkContext.defaultParallelism
+    sites, database = max(most, 32) + 8, f"stats_{uuid.uuid4().hex[:8]}"
+    folder = workspace.new_run_dir(spark, "stats-test")
+    sinks.ensure_database(spark, database, folder)
+    rows = spark.range(2 * sites).selectExpr("id as Id", f"concat('s', id % {sites}) as site")
+    table = sinks.replace_sites(rows, database, "Users", [], f"{folder}/Users")
+
+    spark.sparkContext.setJobGroup(database, "statistics")
+    try:
+        sinks.analyze_tables(spark, {table: ["Id"]})
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(database)]
+    listings = [stage.numTasks for job in jobs for stage in map(tracker.getStageInfo, job.stageIds) if stage]
+    assert listings and max(listings) <= most
+    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+    assert f"{2 * sites} rows" in described["Statistics"]
