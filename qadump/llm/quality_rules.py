@@ -20,7 +20,8 @@ from qadump.llm.joins import small
 from qadump.llm.ngrams import ngram_hashes
 from qadump.workspace import new_run_dir, stage
 
-COMMON_SHARE = 1 / 65536
+# At most 4,194,304 n-grams can each have this share, which is 64 MB in memory however large the corpus.
+COMMON_SHARE = 1 / (1 << 22)
 BLOCK_NGRAMS = 1 << 22
 SMOOTHING = 1.0
 LEAST_RATIO = -1.0
@@ -102,10 +103,14 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def _summed(others: list[np.ndarray], trusted: list[np.ndarray]) -> pa.RecordBatch:
     """Each n-gram of the two lists once, with its number in both and in trusted."""
-    ngrams, which = np.unique(np.concatenate([*others, *trusted]), return_inverse=True)
-    first = sum(map(len, others))
-    counts = (np.bincount(x, minlength=len(ngrams)) for x in (which, which[first:]))
-    return pa.RecordBatch.from_arrays([pa.array(ngrams.view(np.int64)), *map(pa.array, counts)], ["ngram", "n", "trusted"])
+    none = np.array([], np.uint64)
+    # Each list is sorted by itself; only what is left of it needs the slower search for equals.
+    (plain, n_plain), (good, n_good) = (np.unique(np.concatenate([none, *part]), return_counts=True) for part in (others, trusted))
+    ngrams, which = np.unique(np.concatenate([plain, good]), return_inverse=True)
+    n, n_trusted = np.zeros((2, len(ngrams)), np.int64)
+    n[which[: len(plain)]] = n_plain
+    n_trusted[which[len(plain) :]] = n_good
+    return pa.RecordBatch.from_arrays([pa.array(ngrams.view(np.int64)), pa.array(n + n_trusted), pa.array(n_trusted)], ["ngram", "n", "trusted"])
 
 
 def judge(docs: DataFrame, ratios: DataFrame) -> DataFrame:
@@ -115,9 +120,9 @@ def judge(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     of fewer than 50 words and texts of which more than half the words are
     repeated.  Repeated rows are judged alike; other columns are ignored.
     """
-    common = ratios.where("common").orderBy("ngram").select("ngram", "log_ratio").toPandas()
+    common = ratios.where("common").orderBy("ngram").select("ngram", "log_ratio").toArrow()
     # The last entry is never met: it lets every search end inside the arrays.
-    known = np.append(common["ngram"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(common["log_ratio"].to_numpy(float), 0.0)
+    known = np.append(common["ngram"].to_numpy(), np.iinfo(np.int64).max), np.append(common["log_ratio"].to_numpy(), 0.0)
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -231,6 +231,13 @@ def test_quality_counts_and_verdicts(spark, data_dir):
     assert sum(right) >= 0.98 * len(right)
 
 
+def test_ratios_of_all_but_the_rarest_ngrams_are_held_in_memory(spark):
+    docs = table(spark, {i: " ".join(f"w{k}" for k in range(i * 3000, (i + 1) * 3000)) for i in range(10)})
+    ratios = quality_rules.log_ratios(docs, docs.where("doc_id < 5"))
+    assert ratios.count() > 30_000
+    assert ratios.where("not common").count() == 0
+
+
 def test_rare_words_keep_their_own_evidence(spark):
     """Two words whose hashes begin with the same 16 bits, one of trusted texts only, the other of all others."""
     seen = {}
