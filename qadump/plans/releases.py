@@ -5,6 +5,9 @@ release.  Readers see the release that the log names last for a site, and the
 log gains its line only after all tables are written, in one new file.  So a
 reader never finds tables of two loads, and a stopped load changes nothing.
 
+The rows of all sites of a release share its files, so that their number grows
+with the rows and not with the sites.
+
 Files of earlier releases and of stopped loads stay; nothing is deleted here.
 """
 
@@ -19,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qadump.plans.sinks import path_exists
-from qadump.workspace import cluster_for_write
 
 LOG = "site string, release string"
 
@@ -31,7 +33,7 @@ class SiteStore:
 
     def write(self, table: str, rows: DataFrame, release: str) -> None:
         """Write a table's rows of one release beside all others."""
-        cluster_for_write(rows, ["site"]).write.partitionBy("site").parquet(f"{self.root}/{table}/release={release}")
+        rows.write.parquet(f"{self.root}/{table}/release={release}")
 
     def commit(self, sites: Iterable[str], release: str) -> None:
         """Make a release the current one of these sites, all at once."""
@@ -52,7 +54,7 @@ class SiteStore:
         return f"{number:012d}-{uuid.uuid4().hex[:8]}"
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """A table's current rows; reads only the folders of current releases."""
+        """A table's current rows; reads only the folders of releases that are current for some site."""
         if not path_exists(self.spark, f"{self.root}/{table}"):
             return self.spark.createDataFrame([], schema)
         full = T.StructType([*schema.fields, T.StructField("release", T.StringType())])

@@ -12,6 +12,7 @@ from qadump.operators import stats
 from qadump.plans import importer
 from qadump.plans.loads import Landing
 from qadump.plans.releases import SiteStore
+from qadump.workspace import of_sites
 
 STATISTICS = "Statistics"
 
@@ -23,7 +24,7 @@ def reload_sites(store: SiteStore, landing: Landing, sites: list[str]) -> str:
     """
     release, tables = store.new_release(), importer.clean_tables(landing)
     for table in schema.PUBLISHED:
-        store.write(table, tables[table].where(F.col("site").isin(sites)), release)
+        store.write(table, of_sites(tables[table], sites), release)
     store.commit(sites, release)
     return release
 

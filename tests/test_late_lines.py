@@ -106,6 +106,16 @@ def test_stopped_reload_leaves_the_old_tables(spark, tmp_path):
     assert read("T") == [("007", 4), ("b c", 2)]
 
 
+def test_sites_of_a_release_share_its_files(spark, tmp_path):
+    store, sites = SiteStore(spark, str(tmp_path / "store")), [f"s{i}" for i in range(40)]
+    rows = spark.createDataFrame([(site, i) for i, site in enumerate(sites)], "site string, Id long").coalesce(2)
+    release = store.new_release()
+    store.write("T", rows, release)
+    store.commit(sites, release)
+    assert len(list((tmp_path / "store" / "T").rglob("*.parquet"))) <= 2
+    assert sorted(map(tuple, store.read("T", rows.schema).collect())) == sorted((site, i) for i, site in enumerate(sites))
+
+
 def test_refreshed_statistics_equal_a_full_count(spark, folder, tmp_path):
     store = SiteStore(spark, str(tmp_path / "store"))
     first = Landing.of(spark, lambda spec: dumps.read_dump_lines(spark, folder, spec).where(f"landed_at = timestamp_ntz'{DAY}'"), "first")
