@@ -116,6 +116,13 @@ def test_sites_of_a_release_share_its_files(spark, tmp_path):
     assert sorted(map(tuple, store.read("T", rows.schema).collect())) == sorted((site, i) for i, site in enumerate(sites))
 
 
+def test_chosen_sites_are_not_named_one_by_one_in_the_plan(spark, folder):
+    landing = Landing.open(spark, folder, "chosen", ["s", *(f"absent{i}" for i in range(300))])
+    lines = landing.lines(schema.USERS)
+    assert "absent7" not in lines._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["site"] for r in lines.collect()} == {"s"}
+
+
 def test_refreshed_statistics_equal_a_full_count(spark, folder, tmp_path):
     store = SiteStore(spark, str(tmp_path / "store"))
     first = Landing.of(spark, lambda spec: dumps.read_dump_lines(spark, folder, spec).where(f"landed_at = timestamp_ntz'{DAY}'"), "first")
