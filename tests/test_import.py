@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from landing import DAY, land
 from pyspark.sql import functions as F
 
 from qadump import workspace
@@ -47,6 +48,22 @@ def test_stopped_import_redoes_only_unfinished_sites(spark, small, tmp_path, mon
     assert {r["site"] for r in spark.table("resumed.Posts").select("site").distinct().collect()} == {"elis1", "peljor2"}
 
 
+def test_many_pending_sites_are_imported_in_few_groups(spark, tmp_path, monkeypatch):
+    sites = [f"s{i:04d}" for i in range(2401)]
+    folder = land(spark, str(tmp_path / "landing"), {"users_xml": [(site, 0, "") for site in sites]})
+    log = spark.createDataFrame([("s0000", DAY, DAY, "ok")], importer.LOG_SCHEMA)
+    counts, groups = spark.createDataFrame([], ", ".join(f"{c} string" for c in importer.COUNT_COLUMNS)), []
+
+    def take(*args):
+        groups.append(args[-1])
+        return importer.ImportResult("", "", counts, {}, counts)
+
+    monkeypatch.setattr(importer, "import_sites", take)
+    importer.import_pending_sites(spark, folder, log, "grouped", str(tmp_path))
+    assert len(groups) == 4
+    assert [site for group in groups for site in group] == sites[1:]
+
+
 def test_statistics_of_many_sites_take_few_tasks(spark):
     most = 4 * spark.sparkContext.defaultParallelism
     sites, database = max(most, 32) + 8, f"stats_{uuid.uuid4().hex[:8]}"
