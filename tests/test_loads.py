@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from landing import land, row
 
-from qadump import schema
+from qadump import schema, workspace
 from qadump.operators import entities
 from qadump.plans import jobs
 from qadump.plans.loads import Landing
@@ -55,6 +55,28 @@ def test_users_and_their_rejects(spark, folder):
     assert all(r["line"].startswith("<row ") for r in rejected)
 
 
+def test_reading_few_columns_loads_and_rejects_the_same_lines(spark, folder):
+    whole, few = Landing.open(spark, folder, "whole"), Landing.open(spark, folder, "few")
+    few.columns = {"Users": ["DisplayName"]}
+    assert "AboutMe" not in few.parsed(schema.USERS).columns + few.users().flagged.columns
+    for rows in (lambda landing: landing.users().traced.select("site", "Id", "DisplayName", "line_no"), lambda landing: landing.rejects(schema.USERS)):
+        assert sorted(rows(few).collect()) == sorted(rows(whole).collect()) != []
+
+
+@pytest.mark.parametrize("job", [jobs.audit_post_counts])
+def test_reports_on_keys_and_counts_store_no_long_texts(spark, folder, monkeypatch, job):
+    stored, stage = set(), workspace.stage
+
+    def noted(df, *rest):
+        stored.update(df.columns)
+        return stage(df, *rest)
+
+    monkeypatch.setattr(workspace, "stage", noted)
+    job(spark, folder)
+    assert "OwnerUserId" in stored or "ParentId" in stored
+    assert not stored & {"Body", "Text", "AboutMe"}
+
+
 def test_votes_and_their_rejects(spark, folder):
     assert [r["Id"] for r in jobs.load_votes(spark, folder).collect()] == [1]
     rejected = Landing.open(spark, folder, "test").rejects(schema.VOTES).collect()
