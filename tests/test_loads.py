@@ -63,7 +63,7 @@ def test_reading_few_columns_loads_and_rejects_the_same_lines(spark, folder):
         assert sorted(rows(few).collect()) == sorted(rows(whole).collect()) != []
 
 
-@pytest.mark.parametrize("job", [jobs.audit_post_counts, jobs.user_contributions])
+@pytest.mark.parametrize("job", [jobs.audit_post_counts, jobs.user_contributions, jobs.integrity_summary])
 def test_reports_on_keys_and_counts_store_no_long_texts(spark, folder, monkeypatch, job):
     stored, stage = set(), workspace.stage
 
