@@ -24,7 +24,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely of low quality than not; copies, empty and null texts are scored alike."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~classifier.held_out("doc_id"))
-    scored = classifier.score(_packed(docs), classifier.train(docs.select("doc_id", "text"), labels))
+    scored = classifier.score(_packed(docs), classifier.train(docs.select("doc_id", "text"), labels), ["row"])
     return scored.where(F.col("score") >= REJECT_BELOW).select("row.*")
 
 
